@@ -86,6 +86,17 @@ def both_directions(links: DataFrame) -> DataFrame:
             .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
+def with_self_links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst, is_self): the given links plus a link from every node to itself.
+
+    The self link carries a node's own value into the aggregation of its
+    neighbours' values, so a round reads the previous round once.
+    """
+    return (pairs.select("src", "dst", F.lit(False).alias("is_self"))
+            .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                      F.lit(True).alias("is_self"))))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node of its group.
 
@@ -94,18 +105,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
-    adj = both_directions(links).persist(StorageLevel.MEMORY_AND_DISK)
+    adj = with_self_links(both_directions(links), nodes).persist(StorageLevel.MEMORY_AND_DISK)
     labels = rounds.keep(nodes.select("node", F.col("node").alias("component")), 1)
     round_no = 1
     while True:
         round_no += 1
-        offered = (adj.join(labels, adj["src"] == labels["node"])
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("_changed")))
+        new = (adj.join(labels.select(F.col("node").alias("src"), "component"), "src")
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.min("component").alias("component"),
+                    F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old")))
         new = rounds.keep(new, round_no)
-        changed = new.filter(F.col("_changed")).limit(1).count()
+        changed = new.filter(F.col("component") < F.col("_old")).limit(1).count()
         rounds.settle()
         labels = new.select("node", "component")
         if changed == 0:
@@ -123,45 +133,45 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 1000, rounds_per_checkpoint: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
-    ``links`` is (src, dst, weight). Rounds stop once no rank moves by more
-    than ``tol`` between two consecutive rounds (checked every
-    ``check_every`` rounds) or after ``max_rounds``.
+    ``links`` is (src, dst, weight). A few rounds are chained into one job
+    (Spark reuses the identical shuffles a round's two reads of the
+    previous ranks produce) and then checkpointed, which truncates the plan
+    and the lineage. After each checkpoint the driver reads one number,
+    the largest change of the last round, and stops once it is at most
+    ``tol``.
     """
     spark = nodes.sparkSession
+    checkpoint_root(spark)
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node"), F.lit(0.0).alias("rank")).limit(0)
+        return spark.createDataFrame([], "node string, rank double")
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("_w"))
     norm = (links.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
-    base = (nodes.join(has_out, "node", "left")
-            .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    rounds = _Rounds(spark, every=20)
-    ranks = rounds.keep(base.select("node", "dangling", F.lit(1.0 / n).alias("rank")), 1)
+    ranks = (nodes.join(has_out, "node", "left")
+             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"),
+                     F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_prev"))
+             .checkpoint(eager=True))
     round_no = 1
     while round_no < max_rounds:
-        for _ in range(check_every):
-            previous = ranks
+        for _ in range(rounds_per_checkpoint):
             round_no += 1
-            incoming = (norm.join(previous.select(F.col("node").alias("src"), "rank"), "src")
+            prev = ranks.select("node", "dangling", "rank")
+            incoming = (norm.join(prev.select(F.col("node").alias("src"), "rank"), "src")
                         .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-            dangling = previous.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
+            dangling = prev.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
             spread = (1.0 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n)
-            ranks = rounds.keep(base.join(incoming, "node", "left").crossJoin(F.broadcast(dangling))
-                                .select("node", "dangling", spread.alias("rank")), round_no)
-        delta = (ranks.alias("x").join(previous.alias("y"), "node")
-                 .agg(F.max(F.abs(F.col("x.rank") - F.col("y.rank")))).first()[0])
-        rounds.settle()
+            ranks = (prev.join(incoming, "node", "left").crossJoin(F.broadcast(dangling))
+                     .select("node", "dangling", spread.alias("rank"), F.col("rank").alias("_prev")))
+        ranks = ranks.checkpoint(eager=True)
+        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         if delta is None or delta <= tol:
             break
-    norm.unpersist()
-    base.unpersist()
     return ranks.select("node", "rank")
 
 
@@ -174,7 +184,7 @@ def address_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10
 def hop_distances(links: DataFrame, source: str, max_hops: int = 10_000) -> DataFrame:
     """(node, hops): shortest directed hop count from ``source`` (breadth-first)."""
     spark = links.sparkSession
-    rounds = _Rounds(spark)
+    rounds = _Rounds(spark, every=1)
     adj = links.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     seen = rounds.keep(spark.createDataFrame([(source, 0)], "node string, hops int"), 1)
     frontier = seen
@@ -259,20 +269,27 @@ def label_propagation(nodes: DataFrame, links: DataFrame, rounds_total: int = 10
     """Synchronous weighted label propagation for ``rounds_total`` rounds.
 
     Each node with neighbours takes the label with the largest summed link
-    weight among its neighbours' labels, ties to the smallest label.
+    weight among its neighbours' labels, ties to the smallest label. A
+    zero-weight self link lets isolated nodes keep their own label while
+    never outvoting a real neighbour.
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
     adj = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
            .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight"))
+           .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                     F.lit(0).cast("bigint").alias("weight")))
            .persist(StorageLevel.MEMORY_AND_DISK))
     labels = rounds.keep(nodes.select("node", F.col("node").alias("label")), 1)
     for round_no in range(2, rounds_total + 2):
         votes = (adj.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
                  .groupBy("src", "label").agg(F.sum("weight").alias("w")))
-        best = votes.groupBy(F.col("src").alias("node")).agg(F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("b"))
-        labels = rounds.keep(labels.join(best, "node", "left")
-                             .select("node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")), round_no)
+        best = votes.groupBy(F.col("src").alias("node")).agg(
+            F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("b"))
+        labels = rounds.keep(best.select("node", F.col("b.label").alias("label")), round_no)
+        if round_no % rounds.every:
+            labels.count()
+        rounds.settle()
     adj.unpersist()
     return labels
 
@@ -304,19 +321,21 @@ def response_chains(pairs: DataFrame, threads: DataFrame) -> DataFrame:
     """
     spark = pairs.sparkSession
     rounds = _Rounds(spark)
-    links = (pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
-             .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    depth = rounds.keep(threads.select(F.col("path").alias("node"), F.lit(0).alias("depth")), 1)
+    nodes = threads.select(F.col("path").alias("node"))
+    links = with_self_links(
+        pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
+        .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct(),
+        nodes).persist(StorageLevel.MEMORY_AND_DISK)
+    depth = rounds.keep(nodes.select("node", F.lit(0).alias("depth")), 1)
     round_no = 1
     while True:
         round_no += 1
-        offered = (links.join(depth.select(F.col("node").alias("src"), "depth"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg((F.max("depth") + 1).alias("offer")))
-        new = rounds.keep(depth.join(offered, "node", "left")
-                          .select("node", F.greatest("depth", F.coalesce("offer", "depth")).alias("depth"),
-                                  (F.col("offer") > F.col("depth")).alias("_changed")), round_no)
-        changed = new.filter(F.col("_changed")).limit(1).count()
+        new = (links.join(depth.select(F.col("node").alias("src"), "depth"), "src")
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.max(F.when(F.col("is_self"), F.col("depth")).otherwise(F.col("depth") + 1)).alias("depth"),
+                    F.max(F.when(F.col("is_self"), F.col("depth"))).alias("_old")))
+        new = rounds.keep(new, round_no)
+        changed = new.filter(F.col("depth") > F.col("_old")).limit(1).count()
         rounds.settle()
         depth = new.select("node", "depth")
         if changed == 0:

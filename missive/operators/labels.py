@@ -111,20 +111,20 @@ def equal_width_histogram(counts: DataFrame, value: str = "n_messages", buckets:
 
     The one-row min/max summary is joined by broadcast; it cannot grow.
     """
-    stats = counts.agg(F.min(value).alias("m"), F.max(value).alias("M"), F.count(F.lit(1)).alias("n"))
+    stats = counts.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n"))
     stats = stats.filter(F.col("n") > 0)
     b = int(buckets)
-    bucket_of = F.expr(f"CASE WHEN M = m THEN 0 ELSE least(CAST((({value} - m) * {b}) div (M - m) AS INT), {b - 1}) END")
+    bucket_of = F.expr(f"CASE WHEN hi = lo THEN 0 ELSE least(CAST((({value} - lo) * {b}) div (hi - lo) AS INT), {b - 1}) END")
     per_bucket = (counts.select(value).crossJoin(F.broadcast(stats))
                   .select(bucket_of.alias("bucket"))
                   .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_users")))
-    frame = stats.select("m", "M", F.explode(F.sequence(
-        F.lit(0), F.when(F.col("M") == F.col("m"), F.lit(0)).otherwise(F.lit(b - 1)))).alias("bucket"))
-    width = (F.col("M") - F.col("m")).cast("double")
-    lower = F.when(F.col("M") == F.col("m"), F.col("m").cast("double")).otherwise(
-        F.col("m") + F.col("bucket") * width / b)
-    upper = F.when(F.col("M") == F.col("m"), F.col("M").cast("double")).otherwise(
-        F.col("m") + (F.col("bucket") + 1) * width / b)
+    frame = stats.select("lo", "hi", F.explode(F.sequence(
+        F.lit(0), F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(F.lit(b - 1)))).alias("bucket"))
+    width = (F.col("hi") - F.col("lo")).cast("double")
+    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo").cast("double")).otherwise(
+        F.col("lo") + F.col("bucket") * width / b)
+    upper = F.when(F.col("hi") == F.col("lo"), F.col("hi").cast("double")).otherwise(
+        F.col("lo") + (F.col("bucket") + 1) * width / b)
     return (frame.join(per_bucket, "bucket", "left")
             .select(F.col("bucket").cast("int").alias("bucket"), lower.alias("lower_bound"),
                     upper.alias("upper_bound"), F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"))

@@ -40,12 +40,11 @@ def matchable_edges(edges: DataFrame) -> DataFrame:
             .select("path", "sent_at", "subject", "sender", "recipient"))
 
 
-def matching_subjects(edges: DataFrame) -> DataFrame:
+def matching_subjects(initials: DataFrame, responses: DataFrame) -> DataFrame:
     """(sender, recipient, subject, response_subject) where a reply in the
     reversed direction has a subject containing the original's."""
-    groups = edges.select("sender", "recipient", "subject").distinct()
-    i = groups.alias("i")
-    r = groups.alias("r")
+    i = initials.select("sender", "recipient", "subject").distinct().alias("i")
+    r = responses.select("sender", "recipient", "subject").distinct().alias("r")
     cond = ((F.col("r.sender") == F.col("i.recipient")) & (F.col("r.recipient") == F.col("i.sender"))
             & F.col("r.subject").contains(F.col("i.subject")))
     return i.join(r, cond, "inner").select(
@@ -53,16 +52,17 @@ def matching_subjects(edges: DataFrame) -> DataFrame:
         F.col("i.subject").alias("subject"), F.col("r.subject").alias("response_subject"))
 
 
-def reply_pairs(edges: DataFrame) -> DataFrame:
-    """All (original, reply) edge pairs with the seconds between them."""
-    e = matchable_edges(edges)
-    subjects = matching_subjects(e)
-    initial = e.select(F.col("path").alias("initial_path"), F.col("sent_at").alias("initial_sent_at"),
-                       "subject", "sender", "recipient")
+def reply_pairs_between(initials: DataFrame, responses: DataFrame) -> DataFrame:
+    """Reply pairs whose original edge is in ``initials`` and reply edge in ``responses``."""
+    ie = matchable_edges(initials)
+    re_ = matchable_edges(responses)
+    subjects = matching_subjects(ie, re_)
+    initial = ie.select(F.col("path").alias("initial_path"), F.col("sent_at").alias("initial_sent_at"),
+                        "subject", "sender", "recipient")
     with_initial = subjects.join(initial, ["sender", "recipient", "subject"], "inner")
-    response = e.select(F.col("path").alias("response_path"), F.col("sent_at").alias("response_sent_at"),
-                        F.col("subject").alias("response_subject"),
-                        F.col("sender").alias("recipient"), F.col("recipient").alias("sender"))
+    response = re_.select(F.col("path").alias("response_path"), F.col("sent_at").alias("response_sent_at"),
+                          F.col("subject").alias("response_subject"),
+                          F.col("sender").alias("recipient"), F.col("recipient").alias("sender"))
     pairs = with_initial.join(response, ["sender", "recipient", "response_subject"], "inner")
     ordered = ((F.col("subject") != F.col("response_subject"))
                | (F.col("initial_sent_at") < F.col("response_sent_at"))
@@ -74,6 +74,11 @@ def reply_pairs(edges: DataFrame) -> DataFrame:
         "initial_sent_at", "response_sent_at", seconds.cast("bigint").alias("response_seconds"))
 
 
+def reply_pairs(edges: DataFrame) -> DataFrame:
+    """All (original, reply) edge pairs with the seconds between them."""
+    return reply_pairs_between(edges, edges)
+
+
 def fastest_responses(pairs: DataFrame, k: int = 5) -> DataFrame:
     """The k pairs closest in time; ties by original path, then reply path.
 
@@ -137,8 +142,8 @@ def response_time_histogram(pairs: DataFrame) -> DataFrame:
     counts = pairs.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n_pairs"))
     frame = counts.agg(F.max("bucket").alias("m")).filter(F.col("m").isNotNull()).select(
         F.explode(F.sequence(F.lit(0), F.col("m"))).alias("bucket"))
-    lower = F.when(F.col("bucket") == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("bigint"), F.col("bucket") - 1))
-    upper = F.shiftleft(F.lit(1).cast("bigint"), F.col("bucket"))
+    lower = F.expr("CASE WHEN bucket = 0 THEN 0L ELSE shiftleft(1L, bucket - 1) END")
+    upper = F.expr("shiftleft(1L, bucket)")
     return (frame.join(F.broadcast(counts), "bucket", "left")
             .select("bucket", lower.alias("lower_seconds"), upper.alias("upper_seconds"),
                     F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs")))

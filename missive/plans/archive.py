@@ -27,7 +27,7 @@ from missive.sources.archive import (read_label_codes, read_label_files, read_ma
                                      table_path)
 
 _OPEN: dict[tuple, "Archive"] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def _fingerprint(table_dir: str) -> tuple:

@@ -10,11 +10,14 @@ raw listings and write their outputs under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from missive.operators import activity as ACT
 from missive.operators import edges as E
 from missive.operators import graph as G
 from missive.operators import labels as L
+from missive.operators import learning as LRN
+from missive.operators import similarity as SIM
 from missive.operators import responses as R
 from missive.operators import traffic as T
 from missive.operators.ingest import message_files, quarantine_bad_messages as _quarantine
@@ -22,6 +25,7 @@ from missive.plans import jobs as J
 from missive.plans.archive import Archive
 from missive.session import scratch_dir
 from missive.sources import archive as S
+from missive.streaming import jobs as SJ
 
 
 def _a(spark: SparkSession, folder: str) -> Archive:
@@ -372,3 +376,126 @@ def write_ranking_report(spark, folder):
 def monthly_message_archive(spark, folder):
     return J.monthly_message_archive(_a(spark, folder).messages(), scratch_dir(spark, "monthly_archive"))
 
+
+
+# --- incremental jobs -------------------------------------------------------
+# The listing tables are read as streams of files; progress and state are
+# kept under the session's checkpoint folder, one new folder per run.
+
+def _stream_dirs(spark, name):
+    root = scratch_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _mail_source(folder):
+    return S.table_path(folder, "mail_files")
+
+
+def _label_source(folder):
+    return S.table_path(folder, "label_files")
+
+
+def incremental_ingest_messages(spark, folder):
+    out, cp = _stream_dirs(spark, "incremental_ingest")
+    return SJ.incremental_ingest_messages(spark, _mail_source(folder), out, cp)
+
+
+def streaming_direct_recipient_counts(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_direct_counts")
+    return SJ.streaming_direct_recipient_counts(spark, _mail_source(folder), out, cp)
+
+
+def streaming_top_broadcast_sender(spark, folder, k: int = 1):
+    out, cp = _stream_dirs(spark, "streaming_top_broadcast")
+    return SJ.streaming_top_broadcast_sender(spark, _mail_source(folder), out, cp, k)
+
+
+def streaming_hourly_volume(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_hourly")
+    return SJ.streaming_hourly_volume(spark, _mail_source(folder), out, cp)
+
+
+def streaming_watermarked_daily_volume(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_daily")
+    return SJ.streaming_watermarked_daily_volume(spark, _mail_source(folder), out, cp)
+
+
+def streaming_late_file_report(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_late_files")
+    return SJ.streaming_late_file_report(spark, _mail_source(folder), out, cp)
+
+
+def streaming_new_correspondents(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_new_correspondents")
+    return SJ.streaming_new_correspondents(spark, _mail_source(folder), out, cp)
+
+
+def streaming_sender_sessions(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_sessions")
+    return SJ.streaming_sender_sessions(spark, _mail_source(folder), out, cp)
+
+
+def streaming_fastest_responses(spark, folder, k: int = 5):
+    out, cp = _stream_dirs(spark, "streaming_fastest")
+    return SJ.streaming_fastest_responses(spark, _mail_source(folder), out, cp, k)
+
+
+def streaming_label_ingest(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_labels")
+    labels, _ = SJ.streaming_label_ingest(spark, _label_source(folder), _a(spark, folder).label_codes(), out, cp)
+    return labels
+
+
+def streaming_labeled_volume(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_labeled_volume")
+    return SJ.streaming_labeled_volume(spark, _mail_source(folder), _label_source(folder), out, cp)
+
+
+def upsert_label_versions(spark, folder, n_batches: int = 4):
+    """Merge the label listing in arrival batches (by modification time) into the label table."""
+    a = _a(spark, folder)
+    listing = a.label_files()
+    bounds = listing.agg(F.min("modified_at").alias("lo"), F.max("modified_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "message_key string, path string, line_no int, category int, "
+                                         "subcategory int, frequency int")
+    step = (bounds["hi"] - bounds["lo"]) / n_batches
+    edges = [bounds["lo"] + step * i for i in range(1, n_batches)]
+    batches = []
+    lower = None
+    for upper in edges + [None]:
+        cond = F.lit(True)
+        if lower is not None:
+            cond = cond & (F.col("modified_at") >= F.lit(lower))
+        if upper is not None:
+            cond = cond & (F.col("modified_at") < F.lit(upper))
+        batches.append(listing.filter(cond))
+        lower = upper
+    return SJ.upsert_label_versions(spark, batches, scratch_dir(spark, "label_versions"), a.label_codes())
+
+
+# --- text models ------------------------------------------------------------
+
+def _current_message_listing(spark, folder):
+    return S.latest_listing(message_files(_a(spark, folder).mail_files()))
+
+
+def label_classifier(spark, folder):
+    """Train the topic classifier, save it, and label every message."""
+    a = _a(spark, folder)
+    work = scratch_dir(spark, "label_classifier")
+    result, report = LRN.label_classifier(a.messages(), _current_message_listing(spark, folder), a.labels(),
+                                          model_path=f"{work}/model")
+    spark.createDataFrame([report]).write.mode("overwrite").json(f"{work}/evaluation")
+    return result
+
+
+def topic_model(spark, folder, k: int = 10):
+    """Fit a topic model on message bodies and give each message its topic mixture."""
+    a = _a(spark, folder)
+    work = scratch_dir(spark, "topic_model")
+    return LRN.topic_model(a.messages(), _current_message_listing(spark, folder), k=k, model_path=f"{work}/model")
+
+
+def near_duplicate_messages(spark, folder, threshold: float = 0.8):
+    return SIM.near_duplicate_messages(_current_message_listing(spark, folder), threshold)

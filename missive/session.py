@@ -37,6 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "missive",
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # Local mode runs every task inside the driver JVM.
+        builder = builder.config("spark.driver.memory", "8g")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
