@@ -132,16 +132,25 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("address"), "component", "size")
 
 
+SINK = "\u0000dangling"  # a node name no address can take
+
+
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, rounds_per_checkpoint: int = 5) -> DataFrame:
+             max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
-    ``links`` is (src, dst, weight). A few rounds are chained into one job
-    (Spark reuses the identical shuffles a round's two reads of the
-    previous ranks produce) and then checkpointed, which truncates the plan
-    and the lineage. After each checkpoint the driver reads one number,
-    the largest change of the last round, and stops once it is at most
-    ``tol``.
+    ``links`` is (src, dst, weight). The rank held by dangling nodes is
+    routed through one extra sink node: dangling nodes link to it, and it
+    links to every node with share 1/N. Each round is then a single join
+    of the links with the previous ranks plus one aggregation, so rounds
+    chain into one job without repeating earlier ones; the plan is
+    checkpointed every ``rounds_per_checkpoint`` rounds, when the driver
+    reads the largest change of the last round. The sink passes mass on one
+    round later than a direct redistribution would, which changes only the
+    path to the fixed point, not the fixed point: the equations
+    rank(v) = (1-d)/N + d * (in(v) + dangling / N) hold there exactly.
+    Rounds stop once no rank moves by more than ``tol``. A self link of
+    share 0 carries each node's previous rank into the aggregation.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -149,30 +158,42 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("_w"))
-    norm = (links.join(out_weight, "src")
-            .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
-            .checkpoint(eager=True))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
-    ranks = (nodes.join(has_out, "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"),
-                     F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_prev"))
+    real = links.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
+    dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
+    to_sink = dangling.select(F.col("node").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("share"))
+    from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("share"))
+    all_nodes = nodes.select("node").unionByName(nodes.sparkSession.createDataFrame([(SINK,)], "node string"))
+    selfs = all_nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
+    graph = (real.unionByName(to_sink).unionByName(from_sink)
+             .select("src", "dst", "share", F.lit(False).alias("is_self"))
+             .unionByName(selfs.select("src", "dst", "share", F.lit(True).alias("is_self")))
+             .checkpoint(eager=True))
+    sink_start = dangling.count() / n
+    ranks = (all_nodes.select("node", F.when(F.col("node") == SINK, F.lit(sink_start))
+                              .otherwise(F.lit(1.0 / n)).alias("rank"),
+                              F.lit(None).cast("double").alias("_prev"))
              .checkpoint(eager=True))
     round_no = 1
     while round_no < max_rounds:
         for _ in range(rounds_per_checkpoint):
             round_no += 1
-            prev = ranks.select("node", "dangling", "rank")
-            incoming = (norm.join(prev.select(F.col("node").alias("src"), "rank"), "src")
-                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-            dangling = prev.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-            spread = (1.0 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n)
-            ranks = (prev.join(incoming, "node", "left").crossJoin(F.broadcast(dangling))
-                     .select("node", "dangling", spread.alias("rank"), F.col("rank").alias("_prev")))
+            agg = (graph.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                   .groupBy(F.col("dst").alias("node"))
+                   .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"),
+                        F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_prev")))
+            new_rank = (F.when(F.col("node") == SINK, F.col("_in"))
+                        .otherwise((1.0 - damping) / n + damping * F.col("_in")))
+            ranks = agg.select("node", new_rank.alias("rank"), "_prev")
         ranks = ranks.checkpoint(eager=True)
-        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
+        delta = (ranks.filter(F.col("node") != SINK)
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
         if delta is None or delta <= tol:
             break
-    return ranks.select("node", "rank")
+    # At the fixed point the ranks sum to 1; scaling by the sum removes the
+    # little mass still in transit through the sink when the rounds stop.
+    real = ranks.filter(F.col("node") != SINK)
+    total = real.agg(F.sum("rank").alias("_total"))
+    return real.crossJoin(F.broadcast(total)).select("node", (F.col("rank") / F.col("_total")).alias("rank"))
 
 
 def address_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:

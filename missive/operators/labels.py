@@ -228,3 +228,71 @@ def subject_terms_per_label(labeled_with_subject: DataFrame, labels: DataFrame,
                                .orderBy(F.desc("n_messages"), F.asc("word")))
     return (counts.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
             .select("category", "subcategory", "rank", "word", "n_messages"))
+
+
+# Reference statements (DuckDB SQL over label_files and label_codes) stating
+# what the label jobs return; the tests compare the jobs with them.
+CHECKED_LABEL_LINES_SQL = """
+WITH current_version AS (
+    SELECT path, arg_max(content, modified_at) AS content
+    FROM label_files WHERE suffix(path, '.cats') GROUP BY path
+), lines AS (
+    SELECT v.path, CAST(l.line_no AS INTEGER) AS line_no, l.line_text
+    FROM current_version v,
+         unnest(string_split(replace(v.content, chr(13) || chr(10), chr(10)), chr(10)))
+             WITH ORDINALITY AS l(line_text, line_no)
+    WHERE trim(l.line_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+), parsed AS (
+    SELECT path, line_no, line_text,
+           regexp_full_match(line_text,
+               '[ \\t]*[+-]?[0-9]+[ \\t]*,[ \\t]*[+-]?[0-9]+[ \\t]*,[ \\t]*[+-]?[0-9]+[ \\t]*') AS well_formed,
+           TRY_CAST(trim(split_part(line_text, ',', 1), ' ' || chr(9)) AS BIGINT) AS c,
+           TRY_CAST(trim(split_part(line_text, ',', 2), ' ' || chr(9)) AS BIGINT) AS s,
+           TRY_CAST(trim(split_part(line_text, ',', 3), ' ' || chr(9)) AS BIGINT) AS f
+    FROM lines
+)
+SELECT left(p.path, length(p.path) - 5) AS message_key, p.path, p.line_no, p.line_text,
+       CAST(p.c AS INTEGER) AS category, CAST(p.s AS INTEGER) AS subcategory, CAST(p.f AS INTEGER) AS frequency,
+       CASE WHEN NOT p.well_formed OR p.c IS NULL OR p.s IS NULL OR p.f IS NULL THEN 'format'
+            WHEN k.category IS NULL OR p.f NOT BETWEEN 1 AND 4 THEN 'range' END AS problem
+FROM parsed p
+LEFT JOIN (SELECT DISTINCT category, subcategory FROM label_codes) k
+       ON p.well_formed AND k.category = p.c AND k.subcategory = p.s
+"""
+
+INGEST_LABELS_SQL = f"""
+SELECT message_key, path, line_no, category, subcategory, frequency
+FROM ({CHECKED_LABEL_LINES_SQL}) WHERE problem IS NULL
+"""
+
+QUARANTINE_BAD_LABEL_LINES_SQL = f"""
+SELECT path, line_no, line_text, problem
+FROM ({CHECKED_LABEL_LINES_SQL}) WHERE problem IS NOT NULL
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH used AS (
+    SELECT category, subcategory, count(*) AS n_lines, count(DISTINCT path) AS n_files,
+           avg(frequency) AS mean_frequency
+    FROM ({INGEST_LABELS_SQL}) GROUP BY category, subcategory
+)
+SELECT c.category, c.subcategory, c.category_name, c.description,
+       coalesce(u.n_lines, 0) AS n_lines, coalesce(u.n_files, 0) AS n_files, u.mean_frequency
+FROM (SELECT DISTINCT category, subcategory, category_name, description FROM label_codes) c
+LEFT JOIN used u USING (category, subcategory)
+"""
+
+LABEL_ROLLUP_SQL = f"""
+SELECT category, subcategory, count(*) AS n_lines, count(DISTINCT message_key) AS n_messages
+FROM ({INGEST_LABELS_SQL})
+GROUP BY ROLLUP (category, subcategory)
+"""
+
+LABEL_COOCCURRENCE_SQL = f"""
+WITH s AS (SELECT DISTINCT message_key, category, subcategory FROM ({INGEST_LABELS_SQL}))
+SELECT a.category AS category_a, a.subcategory AS subcategory_a,
+       b.category AS category_b, b.subcategory AS subcategory_b, count(*) AS n_messages
+FROM s a JOIN s b ON a.message_key = b.message_key
+ AND (a.category < b.category OR (a.category = b.category AND a.subcategory < b.subcategory))
+GROUP BY ALL
+"""

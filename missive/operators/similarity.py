@@ -5,14 +5,15 @@ words on white space. Its shingles are the runs of 5 consecutive words (a
 body under 5 words is one shingle of all its words), and two bodies are
 similar by the Jaccard index of their shingle sets.
 
-Plan, all in built-in expressions and joins:
+Plan, in built-in expressions and joins except one vectorised step:
 
 1. Shingles are hashed to 64-bit values inside each row.
 2. Bodies with exactly the same shingle set are grouped by a digest, so
    exact copies are compared once, whatever their number.
 3. For each distinct set, ``BANDS * ROWS`` MinHash values are computed
-   and cut into bands; sets sharing a band value become candidates
-   (an equi-join on (band, value)).
+   (a vectorised pandas function over Arrow batches: numpy evaluates all
+   hash functions on a set at once) and cut into bands; sets sharing a
+   band value become candidates (an equi-join on (band, value)).
 4. Every candidate gets its exact Jaccard index; pairs at or above the
    threshold are kept and expanded back to message paths, and copies of
    the same set are reported with similarity 1.
@@ -23,6 +24,8 @@ probability above 0.99, and one at 0.3 with probability about 0.015.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,29 @@ BANDS = 20
 ROWS = 6
 
 
+def _hash_parameters(n: int, seed: int = 20020701):
+    rng = np.random.default_rng(seed)
+    salts = rng.integers(0, 2**63, size=n, dtype=np.uint64)
+    mults = rng.integers(0, 2**63, size=n, dtype=np.uint64) | np.uint64(1)
+    return salts, mults
+
+
+_SALTS, _MULTS = _hash_parameters(BANDS * ROWS)
+
+
+@F.pandas_udf("array<bigint>")
+def minhash_signature(shingles: pd.Series) -> pd.Series:
+    """MinHash signature of each set: for every hash h(x) = (x xor salt) * mult
+    (mod 2^64, an odd multiplier), the smallest value over the set."""
+    def one(values):
+        x = np.asarray(values, dtype=np.int64).view(np.uint64)
+        if x.size == 0:
+            return np.zeros(len(_SALTS), dtype=np.int64)
+        hashed = (x[:, None] ^ _SALTS[None, :]) * _MULTS[None, :]
+        return hashed.min(axis=0).view(np.int64)
+    return shingles.apply(one)
+
+
 def shingle_sets(listing: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
     """(path, shingles): distinct 64-bit hashes of each body's k-word shingles."""
     words = F.filter(F.split(F.lower(body_text(normalize_newlines(F.col("content")))), r"\s+"),
@@ -49,10 +75,7 @@ def near_duplicate_messages(listing: DataFrame, threshold: float = 0.8) -> DataF
     sets = shingle_sets(listing).withColumn("digest", F.sha2(F.concat_ws(",", "shingles"), 256))
     sets = sets.persist()
     distinct_sets = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
-    n_hashes = BANDS * ROWS
-    minhash = F.transform(F.sequence(F.lit(1), F.lit(n_hashes)),
-                          lambda h: F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, h))))
-    signed = distinct_sets.select("digest", minhash.alias("mh"))
+    signed = distinct_sets.select("digest", minhash_signature("shingles").alias("mh"))
     bands = signed.select("digest", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda b: F.xxhash64(F.slice("mh", b * ROWS + 1, ROWS)))).alias("band", "value"))

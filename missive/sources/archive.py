@@ -144,3 +144,30 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+# Reference statements (DuckDB SQL over the listing tables) stating what
+# ``current_files`` and ``message_keys`` return; the tests compare with them.
+CURRENT_FILES_SQL = """
+WITH listing AS (
+    SELECT path, content, size_bytes, modified_at FROM mail_files
+    UNION ALL
+    SELECT path, content, size_bytes, modified_at FROM label_files
+)
+SELECT path,
+       CASE WHEN suffix(path, '.txt') THEN 'message' WHEN suffix(path, '.cats') THEN 'labels' END AS kind,
+       arg_max(content, modified_at) AS content,
+       arg_max(size_bytes, modified_at) AS size_bytes,
+       max(modified_at) AS modified_at,
+       count(*) AS n_listings
+FROM listing
+GROUP BY path
+"""
+
+MESSAGE_KEYS_SQL = """
+SELECT DISTINCT path, 'message' AS kind, left(path, length(path) - 4) AS message_key
+FROM mail_files WHERE suffix(path, '.txt')
+UNION
+SELECT DISTINCT path, 'labels' AS kind, left(path, length(path) - 5) AS message_key
+FROM label_files WHERE suffix(path, '.cats')
+"""
