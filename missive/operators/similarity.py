@@ -28,6 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from missive.functions.headers import body_text, normalize_newlines
 
@@ -46,7 +47,7 @@ def _hash_parameters(n: int, seed: int = 20020701):
 _SALTS, _MULTS = _hash_parameters(BANDS * ROWS)
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def minhash_signature(shingles: pd.Series) -> pd.Series:
     """MinHash signature of each set: for every hash h(x) = (x xor salt) * mult
     (mod 2^64, an odd multiplier), the smallest value over the set."""
