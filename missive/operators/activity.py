@@ -94,15 +94,32 @@ def monthly_top_senders(messages: DataFrame, k: int = 10) -> DataFrame:
 def sender_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Bursts of a sender's mail: a gap over ``gap_seconds`` starts a new session.
 
-    Uses Spark's session windows, which merge sessions inside each task
-    before the shuffle. The window gap is one microsecond over the limit
-    so that a gap of exactly ``gap_seconds`` stays in the session.
+    Send times are cut into slots ``gap_seconds`` wide. Two messages in one
+    slot are less than the gap apart, so a slot never splits a session, and
+    each (sender, slot) is first reduced to its first time, last time and
+    count by a map-side combined aggregation. Sessions are then stitched
+    across a sender's slots in time order: a slot starts a new session when
+    its first message comes more than the gap after the previous slot's
+    last. That window sees at most one row per slot of the archive period,
+    however many messages a sender writes. A gap of exactly ``gap_seconds``
+    stays in the session.
     """
-    gap = f"{gap_seconds} seconds 1 microseconds"
-    return (dated(messages).filter(F.col("sender").isNotNull())
-            .groupBy("sender", F.session_window("sent_at", gap).alias("w"))
-            .agg(F.min("sent_at").alias("session_start"), F.max("sent_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_messages"))
+    gap = gap_seconds * 1_000_000
+    micros = F.unix_micros("sent_at")
+    slot = ((micros - F.pmod(micros, F.lit(gap))) / F.lit(gap)).cast("bigint")
+    slots = (dated(messages).filter(F.col("sender").isNotNull())
+             .groupBy("sender", slot.alias("slot"))
+             .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"),
+                  F.count(F.lit(1)).alias("n")))
+    by_time = Window.partitionBy("sender").orderBy("slot")
+    previous_last = F.lag("last").over(by_time)
+    starts = (previous_last.isNull()
+              | (F.unix_micros("first") - F.unix_micros(previous_last) > gap)).cast("int")
+    numbered = (slots.withColumn("starts", starts)
+                .withColumn("session", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("sender", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum("n").cast("bigint").alias("n_messages"))
             .select("sender", "session_start", "session_end", "n_messages"))
 
 

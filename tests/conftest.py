@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from missive.session import build_session  # noqa: E402
+from missive.session import build_session
 
 
 @pytest.fixture(scope="session")
