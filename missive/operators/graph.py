@@ -132,68 +132,71 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("address"), "component", "size")
 
 
-SINK = "\u0000dangling"  # a node name no address can take
-
-
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
-    ``links`` is (src, dst, weight). The rank held by dangling nodes is
-    routed through one extra sink node: dangling nodes link to it, and it
-    links to every node with share 1/N. Each round is then a single join
-    of the links with the previous ranks plus one aggregation, so rounds
-    chain into one job without repeating earlier ones; the plan is
-    checkpointed every ``rounds_per_checkpoint`` rounds, when the driver
-    reads the largest change of the last round. The sink passes mass on one
-    round later than a direct redistribution would, which changes only the
-    path to the fixed point, not the fixed point: the equations
-    rank(v) = (1-d)/N + d * (in(v) + dangling / N) hold there exactly.
-    Rounds stop once no rank moves by more than ``tol``. A self link of
-    share 0 carries each node's previous rank into the aggregation.
+    ``links`` is (src, dst, weight); a link carries the share weight / (sum
+    of its source's weights) of the source's rank. Each round is
+
+        rank'(v) = (1 - d) / N + d * (in(v) + D / N)
+
+    where in(v) sums rank * share over the links into v and D is the rank
+    held by nodes without outgoing links. Every node also gets a self link
+    of share 0 that carries its previous rank and its dangling flag, so a
+    round reads the previous ranks once: one join of the links with the
+    ranks and one aggregation per destination, combined map-side. The link
+    table is partitioned by source once and kept, and the ranks come out
+    of the aggregation partitioned by node, so the join needs no shuffle of
+    its own. D, the largest change and the total are one small aggregate
+    read by the driver per round; D enters the next round as a constant.
+    Rounds stop once no rank moves by more than ``tol``; the rank table is
+    checkpointed every ``rounds_per_checkpoint`` rounds.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("_w"))
-    real = links.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
-    dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
-    to_sink = dangling.select(F.col("node").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("share"))
-    from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("share"))
-    all_nodes = nodes.select("node").unionByName(nodes.sparkSession.createDataFrame([(SINK,)], "node string"))
-    selfs = all_nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    graph = (real.unionByName(to_sink).unionByName(from_sink)
-             .select("src", "dst", "share", F.lit(False).alias("is_self"))
-             .unionByName(selfs.select("src", "dst", "share", F.lit(True).alias("is_self")))
-             .checkpoint(eager=True))
-    sink_start = dangling.count() / n
-    ranks = (all_nodes.select("node", F.when(F.col("node") == SINK, F.lit(sink_start))
-                              .otherwise(F.lit(1.0 / n)).alias("rank"),
-                              F.lit(None).cast("double").alias("_prev"))
+    real = (links.join(out_weight, "src")
+            .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"), F.lit(False).alias("is_self")))
+    selfs = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                         F.lit(0.0).alias("share"), F.lit(True).alias("is_self"))
+    graph = (real.unionByName(selfs).repartition(parts, "src")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
+    ranks = (nodes.select("node").join(has_out, "node", "left")
+             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
              .checkpoint(eager=True))
-    round_no = 1
-    while round_no < max_rounds:
-        for _ in range(rounds_per_checkpoint):
-            round_no += 1
-            agg = (graph.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"),
-                        F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_prev")))
-            new_rank = (F.when(F.col("node") == SINK, F.col("_in"))
-                        .otherwise((1.0 - damping) / n + damping * F.col("_in")))
-            ranks = agg.select("node", new_rank.alias("rank"), "_prev")
-        ranks = ranks.checkpoint(eager=True)
-        delta = (ranks.filter(F.col("node") != SINK)
-                 .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
-        if delta is None or delta <= tol:
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
+    held = None
+    total = 1.0
+    for round_no in range(1, max_rounds + 1):
+        base = (1.0 - damping) / n + damping * dangling_mass / n
+        new = (graph.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"),
+                    F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_prev"),
+                    F.max(F.when(F.col("is_self"), F.col("dangling"))).alias("dangling"))
+               .select("node", "dangling", (F.lit(base) + damping * F.col("_in")).alias("rank"), "_prev"))
+        if round_no % rounds_per_checkpoint == 0:
+            new = new.checkpoint(eager=True)
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        summary = new.agg(F.max(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
+                          F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
+                          F.sum("rank").alias("total")).first()
+        if held is not None:
+            held.unpersist()
+        held = new
+        ranks = new.select("node", "dangling", "rank")
+        dangling_mass, total = summary["d"] or 0.0, summary["total"]
+        if summary["delta"] is None or summary["delta"] <= tol:
             break
-    # At the fixed point the ranks sum to 1; scaling by the sum removes the
-    # little mass still in transit through the sink when the rounds stop.
-    real = ranks.filter(F.col("node") != SINK)
-    total = real.agg(F.sum("rank").alias("_total"))
-    return real.crossJoin(F.broadcast(total)).select("node", (F.col("rank") / F.col("_total")).alias("rank"))
+    graph.unpersist()
+    # Rounding leaves the total a few ulps from 1; the ranks are scaled to sum to 1.
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def address_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
