@@ -133,7 +133,7 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
+             max_rounds: int = 1000) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
     ``links`` is (src, dst, weight); a link carries the share weight / (sum
@@ -150,8 +150,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     of the aggregation partitioned by node, so the join needs no shuffle of
     its own. D, the largest change and the total are one small aggregate
     read by the driver per round; D enters the next round as a constant.
-    Rounds stop once no rank moves by more than ``tol``; the rank table is
-    checkpointed every ``rounds_per_checkpoint`` rounds.
+    Rounds stop once no rank moves by more than ``tol``. The rank table (one
+    row per node, small next to the links) is checkpointed every round: the
+    plan of a round then never grows with the rounds before it, and a lost
+    executor costs at most the current round.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -171,9 +173,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
              .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
              .checkpoint(eager=True))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    held = None
     total = 1.0
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (graph.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
                .groupBy(F.col("dst").alias("node"))
@@ -181,15 +182,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
                     F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_prev"),
                     F.max(F.when(F.col("is_self"), F.col("dangling"))).alias("dangling"))
                .select("node", "dangling", (F.lit(base) + damping * F.col("_in")).alias("rank"), "_prev"))
-        if round_no % rounds_per_checkpoint == 0:
-            new = new.checkpoint(eager=True)
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        new = new.checkpoint(eager=True)
         summary = new.agg(F.max(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
                           F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
                           F.sum("rank").alias("total")).first()
-        if held is not None:
-            held.unpersist()
-        held = new
         ranks = new.select("node", "dangling", "rank")
         dangling_mass, total = summary["d"] or 0.0, summary["total"]
         if summary["delta"] is None or summary["delta"] <= tol:
