@@ -235,3 +235,32 @@ def mailing_lists(messages: DataFrame, min_size: int = 20, min_messages: int = 2
                  F.count_distinct("sender").alias("n_senders"), F.min("sent_at").alias("first_sent_at"))
             .filter(F.col("n_messages") >= min_messages)
             .select("list_id", "list_size", "n_messages", "n_senders", "first_sent_at"))
+
+
+# Reference statement of ``body_length_stats`` over the raw listing table.
+BODY_LENGTH_STATS_SQL = """
+WITH current_files AS (
+    SELECT path,
+           arg_max(replace(content, chr(13) || chr(10), chr(10)), modified_at) AS content,
+           arg_max(size_bytes, modified_at) AS size_bytes
+    FROM mail_files WHERE suffix(path, '.txt') GROUP BY path
+), bodies AS (
+    SELECT regexp_extract(path, '([^/]+)/[^/]+$', 1) AS folder, size_bytes,
+           CASE WHEN strpos(chr(10) || content, chr(10) || chr(10)) > 0
+                THEN substr(chr(10) || content, strpos(chr(10) || content, chr(10) || chr(10)) + 2)
+                ELSE '' END AS body
+    FROM current_files
+), words AS (
+    SELECT folder, size_bytes, len(regexp_extract_all(body, '[^ \\t\\n\\x0B\\f\\r]+')) AS n_words
+    FROM bodies
+)
+SELECT folder,
+       count(*) AS n_messages,
+       min(n_words)::BIGINT AS min_words,
+       max(n_words)::BIGINT AS max_words,
+       avg(n_words) AS mean_words,
+       quantile_disc(n_words, 0.5)::BIGINT AS median_words,
+       sum(size_bytes)::BIGINT AS total_bytes
+FROM words
+GROUP BY folder
+"""

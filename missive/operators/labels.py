@@ -296,3 +296,21 @@ FROM s a JOIN s b ON a.message_key = b.message_key
  AND (a.category < b.category OR (a.category = b.category AND a.subcategory < b.subcategory))
 GROUP BY ALL
 """
+
+
+# Reference statement of ``orphan_label_files`` over the raw listing tables.
+ORPHAN_LABEL_FILES_SQL = """
+WITH message_paths AS (
+    SELECT DISTINCT path, left(path, length(path) - 4) AS message_key,
+           regexp_extract(path, '([^/]+)\\.txt$', 1) AS file_id
+    FROM mail_files WHERE suffix(path, '.txt')
+), label_paths AS (
+    SELECT DISTINCT path, left(path, length(path) - 5) AS message_key,
+           regexp_extract(path, '([^/]+)\\.cats$', 1) AS file_id
+    FROM label_files WHERE suffix(path, '.cats')
+)
+SELECT l.path, l.message_key,
+       (SELECT min(m.path) FROM message_paths m WHERE m.file_id = l.file_id) AS moved_from
+FROM label_paths l
+WHERE NOT EXISTS (SELECT 1 FROM message_paths m WHERE m.message_key = l.message_key)
+"""

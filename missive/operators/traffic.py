@@ -192,3 +192,24 @@ def cross_folder_copies(mail_files: DataFrame) -> DataFrame:
     return (grouped.filter(F.size("folders") >= 2)
             .select("message_id", F.size("folders").cast("bigint").alias("n_folders"), "folders",
                     (F.size("digests") == 1).alias("same_content")))
+
+
+# Reference statement of ``cross_folder_copies`` over the raw listing table.
+CROSS_FOLDER_COPIES_SQL = """
+WITH current_files AS (
+    SELECT path, arg_max(content, modified_at) AS content
+    FROM mail_files WHERE suffix(path, '.txt') GROUP BY path
+), copies AS (
+    SELECT regexp_extract(path, '([^/]+)\\.txt$', 1) AS message_id,
+           regexp_extract(path, '([^/]+)/[^/]+$', 1) AS folder,
+           content
+    FROM current_files
+)
+SELECT message_id,
+       count(DISTINCT folder) AS n_folders,
+       list_sort(list_distinct(list(folder))) AS folders,
+       count(DISTINCT content) = 1 AS same_content
+FROM copies
+GROUP BY message_id
+HAVING count(DISTINCT folder) >= 2
+"""

@@ -6,7 +6,9 @@ import math
 import duckdb
 import pytest
 
+from missive.operators import activity as ACT
 from missive.operators import labels as L
+from missive.operators import traffic as T
 from missive.plans import queries as Q
 from missive.sources import archive as S
 
@@ -18,6 +20,9 @@ CASES = [
     ("label_distribution", L.LABEL_DISTRIBUTION_SQL),
     ("label_rollup", L.LABEL_ROLLUP_SQL),
     ("label_cooccurrence", L.LABEL_COOCCURRENCE_SQL),
+    ("orphan_label_files", L.ORPHAN_LABEL_FILES_SQL),
+    ("cross_folder_copies", T.CROSS_FOLDER_COPIES_SQL),
+    ("body_length_stats", ACT.BODY_LENGTH_STATS_SQL),
 ]
 
 
