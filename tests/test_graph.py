@@ -91,6 +91,39 @@ def test_pagerank_matches_dense_power_iteration(spark):
         assert abs(got[node] - x[i]) < 1e-8
 
 
+def pagerank_fixed_point(nodes, links, damping):
+    """Exact PageRank by solving the linear system, dangling rank spread evenly."""
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for s, d, x in links:
+        w[idx[s], idx[d]] += x
+    out = w.sum(axis=1)
+    m = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    m[out == 0] = 1.0 / n
+    x = np.linalg.solve(np.eye(n) - damping * m.T, np.full(n, (1 - damping) / n))
+    return {v: x[i] / x.sum() for v, i in idx.items()}
+
+
+def test_pagerank_extrapolation_keeps_the_fixed_point(spark):
+    # A two-way loop, a closed four-way loop (whose error parts grow under
+    # extrapolation, so it must be undone) and a three-way loop leaking to a
+    # dangling node; c and e never send.
+    links = [("a", "b", 2), ("b", "a", 1), ("w", "x", 1), ("x", "y", 1), ("y", "z", 1), ("z", "w", 1),
+             ("p", "q", 1), ("q", "r", 1), ("r", "p", 1), ("r", "c", 3), ("d", "a", 1), ("d", "p", 1),
+             ("d", "w", 1), ("d", "e", 1)]
+    nodes = sorted({v for s, d, _ in links for v in (s, d)})
+    link_df = spark.createDataFrame(links, "src string, dst string, weight long")
+    node_df = spark.createDataFrame([(v,) for v in nodes], "node string")
+    want = pagerank_fixed_point(nodes, links, 0.6)
+    got = {r.node: r.rank for r in G.pagerank(node_df, link_df, damping=0.6, tol=1e-12,
+                                                extrapolate_every=2).collect()}
+    assert got.keys() == want.keys()
+    assert abs(sum(got.values()) - 1.0) < 1e-12
+    for v in want:
+        assert abs(got[v] - want[v]) < 1e-11
+
+
 def test_label_propagation_matches_python(spark):
     edges = random_edges(seed=11)
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
