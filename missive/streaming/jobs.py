@@ -28,6 +28,12 @@ from missive.operators.ingest import MESSAGE_COLUMNS, parse_messages
 from missive.sources.archive import LABEL_SUFFIX, MESSAGE_SUFFIX, stem
 from missive.streaming.incremental import BATCH_COLUMN, BatchLog, listing_stream, run_until_caught_up
 
+# Reference statement (DuckDB SQL over label_files and label_codes) stating
+# what the incremental label jobs end with: once every batch is merged, in
+# any order, the label table equals the batch label ingest of the whole
+# listing. The tests compare the jobs with it.
+MERGED_LABELS_SQL = L.INGEST_LABELS_SQL
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_key", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("sent_at", T.TimestampType()), T.StructField("sender", T.StringType()),

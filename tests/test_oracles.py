@@ -11,6 +11,7 @@ from missive.operators import labels as L
 from missive.operators import traffic as T
 from missive.plans import queries as Q
 from missive.sources import archive as S
+from missive.streaming import jobs as SJ
 
 CASES = [
     ("current_files", S.CURRENT_FILES_SQL),
@@ -23,6 +24,8 @@ CASES = [
     ("orphan_label_files", L.ORPHAN_LABEL_FILES_SQL),
     ("cross_folder_copies", T.CROSS_FOLDER_COPIES_SQL),
     ("body_length_stats", ACT.BODY_LENGTH_STATS_SQL),
+    ("upsert_label_versions", SJ.MERGED_LABELS_SQL),
+    ("streaming_label_ingest", SJ.MERGED_LABELS_SQL),
 ]
 
 
