@@ -180,7 +180,9 @@ def cross_folder_copies(mail_files: DataFrame) -> DataFrame:
     """Message ids filed in more than one folder, and whether the copies agree.
 
     Content is reduced to a digest where it is read, so only digests are
-    shuffled. An id's group holds one row per folder, so it stays tiny.
+    shuffled. An id's group holds one row per folder, so it stays small;
+    whether the copies agree is a min/max comparison of their digests,
+    combined map-side, so no set of digests is kept.
     """
     from missive.operators.ingest import latest_by_path, message_files
     digests = message_files(mail_files).select("path", F.sha2("content", 256).alias("digest"), "modified_at")
@@ -188,10 +190,10 @@ def cross_folder_copies(mail_files: DataFrame) -> DataFrame:
     ids = current.select(F.regexp_extract("path", r"([^/]+)\.txt$", 1).alias("message_id"),
                          folder_of(F.col("path")).alias("folder"), "digest")
     grouped = ids.groupBy("message_id").agg(F.array_sort(F.collect_set("folder")).alias("folders"),
-                                            F.collect_set("digest").alias("digests"))
+                                            (F.min("digest") == F.max("digest")).alias("same_content"))
     return (grouped.filter(F.size("folders") >= 2)
             .select("message_id", F.size("folders").cast("bigint").alias("n_folders"), "folders",
-                    (F.size("digests") == 1).alias("same_content")))
+                    "same_content"))
 
 
 # Reference statement of ``cross_folder_copies`` over the raw listing table.
