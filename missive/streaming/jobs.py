@@ -13,6 +13,7 @@ across the cluster.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,8 +189,17 @@ def _session_updater(gap_seconds: int):
             s, e, c = state.get
             starts, ends, counts = list(s), list(e), list(c)
         for pdf in batches:
-            micros = (pdf["sent_at"].astype("int64") // 1000).tolist()
-            starts += micros; ends += micros; counts += [1] * len(micros)
+            # Each Arrow chunk is first cut into its own bursts with numpy, so
+            # only one interval per burst is held, however busy the sender.
+            micros = np.sort((pdf["sent_at"].astype("int64") // 1000).to_numpy())
+            if len(micros) == 0:
+                continue
+            cuts = np.flatnonzero(np.diff(micros) > gap) + 1
+            first = np.concatenate(([0], cuts))
+            last = np.concatenate((cuts, [len(micros)])) - 1
+            starts += micros[first].tolist()
+            ends += micros[last].tolist()
+            counts += (last - first + 1).tolist()
         starts, ends, counts = _merge_sessions(starts, ends, counts, gap)
         state.update((starts, ends, counts))
         yield pd.DataFrame({
