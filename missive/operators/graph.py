@@ -133,7 +133,7 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, extrapolate_every: int = 10) -> DataFrame:
+             max_rounds: int = 1000, extrapolate_every: int = 12) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
     ``links`` is (src, dst, weight); a link carries the share weight / (sum
@@ -160,7 +160,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     Extrapolation", 2003). It is a column expression on the round's table;
     the rounds that follow still run to the same stopping rule, so the
     fixed point is the same and only the number of rounds drops (by about
-    40% on mail graphs). ``extrapolate_every=0`` gives plain iteration.
+    40% on mail graphs). Error parts of other shapes (closed loops of four
+    or more people, or fast parts not yet decayed early on) grow under
+    extrapolation, so an extrapolated round is kept only if the round after
+    it moves the ranks less than the plain round before it did; otherwise
+    the job returns to that plain round, at the cost of one round, and
+    doubles the interval to the next try. ``extrapolate_every=0`` gives
+    plain iteration.
 
     The rank table of every round (one row per node, small next to the
     links) is checkpointed: the plan of a round never grows with the rounds
@@ -187,7 +193,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     total = 1.0
     d2 = damping * damping
-    extrapolate = extrapolate_every > 0
+    interval = extrapolate_every
+    next_try = interval
     fallback = None
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -208,10 +215,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
             plain, plain_mass, plain_delta = fallback
             fallback = None
             if delta is not None and delta >= plain_delta:
-                # The graph has error parts that extrapolation enlarges (closed
-                # loops of four or more people): resume from the plain round
-                # before it and iterate plainly from there on.
-                extrapolate = False
+                # Extrapolation enlarged some error parts: resume from the
+                # plain round before it and wait twice as long to try again.
+                interval *= 2
+                next_try = round_no - 1 + interval
                 ranks, dangling_mass = plain, plain_mass
                 continue
         dangling_mass, total = summary["d"] or 0.0, summary["total"]
@@ -219,7 +226,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
         if delta is None or delta <= tol:
             ranks = plain
             break
-        if extrapolate and round_no >= 2 and round_no % extrapolate_every == 0:
+        if interval and round_no >= 2 and round_no >= next_try:
+            next_try = round_no + interval
             fallback = (plain, dangling_mass, delta)
             ranks = new.select("node", "dangling",
                                ((F.col("rank") - d2 * F.col("_prev2")) / (1.0 - d2)).alias("rank"),
