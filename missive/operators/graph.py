@@ -100,8 +100,14 @@ def with_self_links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node of its group.
 
-    Minimum-label propagation: each round every node takes the smallest
-    label among itself and its neighbours, until nothing changes.
+    Minimum-label propagation with pointer jumping: each round every node
+    takes the smallest label among itself and its neighbours, then the
+    label of that label (a join of the labels with themselves), until
+    nothing changes. A label is always a node of the same group and never
+    larger than the node, so the labels settle on each group's smallest
+    node; the jump lets a label travel along a chain in a number of rounds
+    that grows with the logarithm of the chain's length (long reply chains)
+    rather than with the length itself.
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
@@ -110,10 +116,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     round_no = 1
     while True:
         round_no += 1
-        new = (adj.join(labels.select(F.col("node").alias("src"), "component"), "src")
-               .groupBy(F.col("dst").alias("node"))
-               .agg(F.min("component").alias("component"),
-                    F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old")))
+        step = (adj.join(labels.select(F.col("node").alias("src"), "component"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.min("component").alias("component"),
+                     F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old")))
+        jump = labels.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+        new = (step.join(jump, "component")
+               .select("node", F.least("component", "_next").alias("component"), "_old"))
         new = rounds.keep(new, round_no)
         changed = new.filter(F.col("component") < F.col("_old")).limit(1).count()
         rounds.settle()

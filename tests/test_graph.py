@@ -124,6 +124,24 @@ def test_pagerank_extrapolation_keeps_the_fixed_point(spark):
         assert abs(got[v] - want[v]) < 1e-11
 
 
+def test_components_on_long_chains(spark):
+    # Two shuffled chains (40 and 25 nodes), a star and a lone node: every
+    # node must end with the smallest node of its own group.
+    rnd = random.Random(7)
+    chain_a = [f"a{i:03d}" for i in range(40)]
+    chain_b = [f"b{i:03d}" for i in range(25)]
+    rnd.shuffle(chain_a)
+    rnd.shuffle(chain_b)
+    links = list(zip(chain_a, chain_a[1:])) + list(zip(chain_b, chain_b[1:]))
+    links += [("s0", f"s{i}") for i in range(1, 6)]
+    groups = [chain_a, chain_b, [f"s{i}" for i in range(6)], ["lone"]]
+    nodes = [v for g in groups for v in g]
+    link_df = spark.createDataFrame([(min(x, y), max(x, y)) for x, y in links], "a string, b string")
+    node_df = spark.createDataFrame([(v,) for v in nodes], "node string")
+    got = {r.node: (r.component, r.size) for r in G.connected_components(node_df, link_df).collect()}
+    assert got == {v: (min(g), len(g)) for g in groups for v in g}
+
+
 def test_label_propagation_matches_python(spark):
     edges = random_edges(seed=11)
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
