@@ -26,6 +26,7 @@ from missive.functions import addresses as A
 from missive.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
+SALTS = 16
 
 
 class _Rounds:
@@ -97,42 +98,57 @@ def with_self_links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
                                       F.lit(True).alias("is_self"))))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, component, size): component is the smallest node of its group.
+def join_few(rows: DataFrame, values: DataFrame, key: str, by: str = "node") -> DataFrame:
+    """Join many ``rows`` with ``values``, which has one row for each ``key``.
+
+    Most rows may share one key (a component that holds almost every node),
+    so each value is copied ``SALTS`` times and the rows of a key are dealt
+    over the copies by ``by``.
+    """
+    copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"))
+            .join(copies, [key, "_salt"]).drop("_salt"))
+
+
+def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component): component is the smallest node of its group.
 
     Minimum-label propagation with pointer jumping: each round every node
     takes the smallest label among itself and its neighbours, then the
-    label of that label (a join of the labels with themselves), until
-    nothing changes. A label is always a node of the same group and never
-    larger than the node, so the labels settle on each group's smallest
-    node; the jump lets a label travel along a chain in a number of rounds
-    that grows with the logarithm of the chain's length (long reply chains)
-    rather than with the length itself.
+    label of that label, until nothing changes. A label is always a node of
+    the same group and never larger than the node, so the labels settle on
+    each group's smallest node; the jump lets a label travel along a chain
+    in a number of rounds that grows with the logarithm of the chain's
+    length (long reply chains) rather than with the length itself. Jumps
+    are looked up for the distinct labels in use only.
     """
-    spark = nodes.sparkSession
-    rounds = _Rounds(spark)
+    rounds = _Rounds(nodes.sparkSession)
     adj = with_self_links(both_directions(links), nodes).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = rounds.keep(nodes.select("node", F.col("node").alias("component")), 1)
-    round_no = 1
-    while True:
-        round_no += 1
+    labels = nodes.select("node", F.col("node").alias("component"))
+    changed = True
+    while changed:
         step = (adj.join(labels.select(F.col("node").alias("src"), "component"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.min("component").alias("component"),
-                     F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old")))
-        jump = labels.select(F.col("node").alias("component"), F.col("component").alias("_next"))
-        new = (step.join(jump, "component")
-               .select("node", F.least("component", "_next").alias("component"), "_old"))
-        new = rounds.keep(new, round_no)
-        changed = new.filter(F.col("component") < F.col("_old")).limit(1).count()
-        rounds.settle()
+                     F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        jump = (step.select("component").distinct()
+                .join(step.select(F.col("node").alias("component"), F.col("component").alias("_next")), "component"))
+        new = (join_few(step, jump, "component")
+               .select("node", F.least("component", "_next").alias("component"), "_old").checkpoint())
+        step.unpersist()
+        changed = not new.filter(F.col("component") < F.col("_old")).isEmpty()
         labels = new.select("node", "component")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    result = labels.join(sizes, "component").select("node", "component", "size")
     adj.unpersist()
-    return result
+    return labels
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component, size): the groups of ``component_labels`` with the
+    number of nodes in each."""
+    labels = component_labels(nodes, links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return join_few(labels, sizes, "component").select("node", "component", "size")
 
 
 def correspondence_components(edges: DataFrame) -> DataFrame:
