@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.repeats import remove_repeats
 from missive.llm.token_ids import tokenizer_spec
@@ -46,3 +47,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs, new_path(spark, "repeats")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles."""
+    return near_duplicates(table(spark, folder, "documents"), new_path(spark, "near-duplicates"))
