@@ -11,9 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missive.llm import quality_classifier, quality_rules
 from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.repeats import remove_repeats
+from missive.llm.statistics import statistics
 from missive.llm.token_ids import tokenizer_spec
 from missive.llm.wavelet import read_documents, write_token_shards
 from missive.session import checkpoint_root
@@ -28,6 +30,14 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written_statistics(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents' statistics, written once to be read by fit and score."""
+    path = new_path(spark, "statistics")
+    rows = statistics(docs)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as searchable token-id shards and list the
     documents found in the files: place, number of ids and checksum."""
@@ -52,3 +62,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_duplicates(table(spark, folder, "documents"), new_path(spark, "near-duplicates"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether the quality rules keep it."""
+    found = written_statistics(spark, table(spark, folder, "documents"))
+    return quality_rules.apply_rules(found, table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learnt from four fifths of the labels."""
+    found = written_statistics(spark, table(spark, folder, "documents"))
+    scored = quality_classifier.score(found, quality_classifier.fit(found, table(spark, folder, "labels")))
+    held_out = F.coalesce(quality_classifier.fold("doc_id", 5) == 0, F.lit(False))
+    predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
