@@ -11,10 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missive.llm import quality_classifier, quality_rules
+from missive.llm import language, quality_classifier, quality_rules
+from missive.llm.conversations import maximal_conversations
+from missive.llm.mixing import mix
 from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.repeats import remove_repeats
+from missive.llm.simhash import edit_likeness
 from missive.llm.statistics import statistics
 from missive.llm.token_ids import tokenizer_spec
 from missive.llm.wavelet import read_documents, write_token_shards
@@ -77,3 +80,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(quality_classifier.fold("doc_id", 5) == 0, F.lit(False))
     predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mix(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and how they respond to an edit."""
+    return edit_likeness(table(spark, folder, "documents"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations worth keeping, each as one training text."""
+    return maximal_conversations(table(spark, folder, "conversations"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from three quarters of the documents."""
+    docs = table(spark, folder, "documents")
+    found = language.identify(docs, language.learn(docs, language.vocabulary()))
+    held_out = F.coalesce(quality_classifier.fold("doc_id", 4) == 2, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -154,3 +154,19 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.n
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
     return value[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
+
+
+def detach_stops(data: np.ndarray, words: Words) -> Words:
+    """Make a full stop or comma that ends a word after a letter a word of
+    its own. Letters are a-z and the
+    two-byte ones from U+00C0 to U+00FF."""
+    long = words.ends - words.starts > 2
+    last, before, lead = (data[np.where(long, words.ends - k, 0)] if len(data) else data for k in (1, 2, 3))
+    latin = (lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+    letter = (before >= ord("a")) & (before <= ord("z")) | latin
+    cut = np.flatnonzero(long & ((last == ord(".")) | (last == ord(","))) & letter)
+    ends = words.ends.copy()
+    ends[cut] -= 1
+    added = np.bincount(row_of(words.first)[cut], minlength=len(words.first) - 1)
+    return Words(np.insert(words.starts, cut + 1, words.ends[cut] - 1), np.insert(ends, cut + 1, words.ends[cut]),
+                 words.first + np.concatenate([np.zeros(1, np.int64), np.cumsum(added)]))

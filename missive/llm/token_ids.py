@@ -13,7 +13,7 @@ from array import array
 
 import numpy as np
 
-from missive.llm.text import LOWER_ASCII, Words, find_words, prefix_sums, row_of, span_hashes
+from missive.llm.text import LOWER_ASCII, detach_stops, find_words, prefix_sums, span_hashes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 KEPT_WORDS = 400_000
@@ -26,22 +26,6 @@ def tokenizer_spec(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
         return f.read()
 
 
-def _detach_stops(data: np.ndarray, words: Words) -> Words:
-    """Make a full stop or comma that ends a word after a letter a word of
-    its own; the tokenizer splits there too. Letters are a-z and the
-    two-byte ones from U+00C0 to U+00FF."""
-    long = words.ends - words.starts > 2
-    last, before, lead = (data[np.where(long, words.ends - k, 0)] if len(data) else data for k in (1, 2, 3))
-    latin = (lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
-    letter = (before >= ord("a")) & (before <= ord("z")) | latin
-    cut = np.flatnonzero(long & ((last == ord(".")) | (last == ord(","))) & letter)
-    ends = words.ends.copy()
-    ends[cut] -= 1
-    added = np.bincount(row_of(words.first)[cut], minlength=len(words.first) - 1)
-    return Words(np.insert(words.starts, cut + 1, words.ends[cut] - 1), np.insert(ends, cut + 1, words.ends[cut]),
-                 words.first + np.concatenate([np.zeros(1, np.int64), np.cumsum(added)]))
-
-
 class WordEncoder:
     """Encodes texts word by word. After ``KEPT_WORDS`` distinct words the
     memory of words starts anew, so it stays bounded."""
@@ -89,7 +73,7 @@ class WordEncoder:
         if b"<|" not in raw:  # special tokens are told apart by case
             data = LOWER_ASCII[data]
             raw = data.tobytes()
-        words = _detach_stops(data, find_words(data, bounds))
+        words = detach_stops(data, find_words(data, bounds))
         keys, sample, which = np.unique(span_hashes(prefix_sums(data), words.starts, words.ends),
                                         return_index=True, return_inverse=True)
         keys = keys.tolist()
