@@ -34,6 +34,7 @@ PIECE_LETTERS = 10
 KEPT_WORDS = 400_000
 START = "▁"
 UNKNOWN = 1e-7
+PIECE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _RUNS = re.compile(r"[^\W\d_]+")
 
 
@@ -51,13 +52,23 @@ def letter_runs(word: str) -> list[str]:
     return [run[i:i + LONGEST] for run in runs for i in range(0, len(run), LONGEST)]
 
 
+def piece_hash(piece: str) -> int:
+    value = 0
+    for letter in piece:
+        value = (value * int(PIECE_BASE) + ord(letter)) % 2**64
+    return value
+
+
 class PieceModel:
     """Piece probabilities of several languages: a row for each piece and a
     last one for any letter outside the vocabulary."""
 
     def __init__(self, pieces_: list[str], languages: list[str], chances: np.ndarray):
         self.languages, self.chances = languages, chances
-        self.place = {p: i for i, p in enumerate(pieces_)}
+        self.pieces = pieces_
+        hashes = np.array([piece_hash(p) for p in pieces_], np.uint64)
+        self.places = np.argsort(hashes)
+        self.hashes = hashes[self.places]
         self.clear()
 
     def clear(self) -> None:
@@ -67,10 +78,14 @@ class PieceModel:
     def lattice(self, runs: list[str]) -> np.ndarray:
         """For runs of one length: the piece of each length that ends at each
         letter, -1 if there is none."""
-        n, get, unknown = len(runs[0]), self.place.get, len(self.chances) - 1
-        found = [[get(run[end - size:end], unknown if size == 1 else -1) if size <= end else -1
-                  for end in range(1, n + 1) for size in range(1, PIECE_LETTERS + 1)] for run in runs]
-        return np.array(found, np.int32).reshape(len(runs), n, PIECE_LETTERS)
+        letters = np.array(runs).view(np.uint32).reshape(len(runs), -1).astype(np.uint64)
+        found = np.full((*letters.shape, PIECE_LETTERS), -1, np.int32)
+        hashes = np.zeros_like(letters)
+        for size in range(1, min(PIECE_LETTERS, letters.shape[1]) + 1):
+            hashes = hashes[:, :letters.shape[1] - size + 1] * PIECE_BASE + letters[:, size - 1:]
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found[:, size - 1:, size - 1] = np.where(self.hashes[at] == hashes, self.places[at], len(self.pieces) if size == 1 else -1)
+        return found
 
     def forward(self, lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(chance of each beginning, chance of each piece) for each language."""
@@ -164,7 +179,7 @@ def learn(docs: DataFrame, pieces_: list[str]) -> PieceModel:
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, lang_pred, score) of each of ``docs`` (doc_id, text)."""
-    pieces_, languages, chances = list(model.place), model.languages, model.chances
+    pieces_, languages, chances = model.pieces, model.languages, model.chances
 
     def rows(batches):
         own = PieceModel(pieces_, languages, chances)

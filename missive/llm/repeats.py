@@ -293,7 +293,7 @@ def _find_spans(length: int):
     return find
 
 
-def _cut(names: list[str], length: int):
+def _cut(names: list[str], length: int, as_text: bool):
     def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
@@ -317,14 +317,17 @@ def _cut(names: list[str], length: int):
                 ends = bounds - removed[bounds]
                 result = {"n_bytes": np.diff(bounds), "n_removed": np.diff(removed[bounds]), "n_spans": np.diff(n_spans[bounds]),
                           "kept": pa.array([kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())}
+                if as_text:  # a character that lost some of its bytes goes
+                    result["text"] = pa.array([k.decode("utf-8", "ignore") for k in result["kept"].to_pylist()], pa.string())
                 yield pa.RecordBatch.from_pydict({n: result[n] if n in result else rows.column(n) for n in names})
     return cut
 
 
-def remove_repeats(docs: DataFrame, path: str, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, path: str, length: int = 50, as_text: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and others) with n_bytes, n_removed, n_spans and
     ``kept``, the bytes left of each text; these replace columns of the same
-    names. Working tables are written under ``path``.
+    names. With ``as_text`` the text itself becomes what is left of it.
+    Working tables are written under ``path``.
     """
     spark = docs.sparkSession
     added = T._parse_datatype_string("n_bytes long, n_removed long, n_spans long, kept binary")
@@ -350,4 +353,4 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 50) -> DataFrame:
              .groupBy("bucket").applyInArrow(_find_spans(length), SPANS)
              .groupBy("chunk").agg(F.collect_list(F.struct("starts", "ends")).alias("spans")))
     return (bodies.join(spans, "chunk", "left").join(copies, "chunk", "left")
-            .mapInArrow(_cut(schema.names, length), schema))
+            .mapInArrow(_cut(schema.names, length, as_text), schema))
