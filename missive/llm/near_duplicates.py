@@ -13,9 +13,10 @@ fewer shared values is skipped, and each may leave out its ``MATCHES`` - 1
 most frequent values and still meet every partner under the rest.
 
 Large groups are never compared pair by pair. First each class meets only the
-smallest and the largest class under its values; the links found join most of
-each group. Then classes are compared only where a value joins different
-groups. Every link is confirmed on the full sets.
+leader under each of its values, the class whose values are the most common
+ones: that is the text which the others are copies of. The links found join
+most of each group. Then classes are compared only where a value joins
+different groups. Every link is confirmed on the full sets.
 
 A document without words has no set and no links; its component is itself, as
 is that of a document with no near duplicate. A missing doc_id counts for
@@ -37,6 +38,7 @@ WORDS = 5
 COORDINATES = 32
 MATCHES = 12
 PERCENT = 75
+CROWD = 50
 
 SIGNATURES = "doc_id long, n_shingles long, node long, signature array<long>"
 SETS = "node long, shingles binary"
@@ -74,6 +76,14 @@ def _sets(batches):
         yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
+def _items(batches):
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles")):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.full(len(values), node)), pa.array(np.full(len(values), len(values)))],
+                                             ["shingle", "node", "n"])
+
+
 def _similar(batches):
     for batch in batches:
         keep = []
@@ -102,10 +112,12 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
         F.min("doc_id").alias("least"), F.any_value("n_shingles").alias("n"), F.any_value("signature").alias("signature")), "classes")
 
     posts = classes.select("node", "n", F.explode("signature").alias("value"))
-    values = posts.groupBy("value").agg(F.count("*").alias("posts"), F.min("node").alias("low"), F.max("node").alias("high"))
-    ranked = Window.partitionBy("node").orderBy(F.desc("posts"), "value")
+    values = posts.groupBy("value").agg(F.count("*").alias("posts"))
+    own = Window.partitionBy("node")
+    ranked = own.orderBy(F.desc("posts"), "value")
     shared = written(posts.join(values.filter("posts > 1"), "value").withColumn("rank", F.row_number().over(ranked))
-                     .withColumn("matches", F.count("*").over(Window.partitionBy("node"))).filter(f"matches >= {MATCHES}"), "shared")
+                     .withColumn("matches", F.count("*").over(own)).withColumn("weight", F.sum("posts").over(own))
+                     .filter(f"matches >= {MATCHES}"), "shared")
 
     chosen = shared.select("node").distinct().join(classes, "node").select(F.col("least").alias("doc_id"))
     sets = written(docs.join(chosen, "doc_id", "left_semi").mapInArrow(_sets, SETS)
@@ -115,25 +127,55 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
         a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a long, b long")
 
-    ends = shared.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node != end")
-    stars = (ends.groupBy("node", "end").agg(F.count("*").alias("matches")).filter(f"matches >= {MATCHES}")
-             .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
+    leaders = shared.groupBy("value").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
+    stars = (shared.select("value", "node").join(leaders, "value").filter("node != leader")
+             .groupBy("node", "leader").agg(F.count("*").alias("matches")).filter(f"matches >= {MATCHES}")
+             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
     links = written(confirmed(stars), "links")
     groups = written(component_labels(shared.select("node").distinct(), links), "groups")
 
-    met = shared.filter(f"rank >= {MATCHES}").select("value", "node", "n").join(groups, "node")
-    mixed = (met.groupBy("value").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-             .filter("main != other").select("value", "main"))
-    met = written(met.join(mixed, "value"), "met")
-    left = met.filter("component != main").select("value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
-    right = met.select("value", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("group_b"), "main")
-    rest = (left.join(right, "value")
-            .filter(f"group_a != group_b and (group_b = main or a < b) and 100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    a, b = (classes.select(F.col("node").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
-    agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    rest = rest.join(a, "a").join(b, "b").filter(agree >= MATCHES).select("a", "b")
-    more = written(confirmed(rest), "more_links")
+    # The rest is compared on shingles, rarest first. A set of n shingles may
+    # leave out all but this many and still shares one with every partner.
+    several = shared.join(groups, "node").groupBy("value").agg(F.countDistinct("component").alias("groups")).filter("groups > 1")
+    open_ = shared.join(several, "value").select("node").distinct()
+    items = sets.join(open_, "node").mapInArrow(_items, "shingle long, node long, n long")
+    common = items.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
+    rare = Window.partitionBy("node").orderBy("held", "shingle")
+    places = F.expr(f"n - ceil(n * {PERCENT} / 100) + 1 - (n - shared)")
+    listed = written(items.join(common, "shingle").withColumn("shared", F.count("*").over(Window.partitionBy("node")))
+                     .withColumn("rank", F.row_number().over(rare)).filter(F.col("rank") <= places)
+                     .select("shingle", "node", "n", (F.col("n") - F.col("shared") + F.col("rank")).alias("place")), "rare_shingles")
+
+    def apart(groups: DataFrame) -> DataFrame:
+        """Rows under shingles that several groups list, with the largest of
+        these groups and the number of rows."""
+        rows = listed.join(groups, "node")
+        held = rows.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+        main = (held.groupBy("shingle").agg(F.max(F.struct("held", "component"))["component"].alias("main"),
+                                            F.count("*").alias("groups"), F.sum("held").alias("crowd"))
+                .filter("groups > 1").select("shingle", "main", "crowd"))
+        return rows.join(main, "shingle")
+
+    def meet(x: DataFrame, y: DataFrame) -> DataFrame:
+        """Pairs of ``x``, outside a shingle's main group, and ``y``. At the
+        first shingle that two sets share, enough must be left of both."""
+        x, y = (rows.select("shingle", "main", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "place", "component")))
+                for side, rows in (("x", x), ("y", y)))
+        enough = f"{100 + PERCENT} * (1 + least(n_x - place_x, n_y - place_y)) >= {PERCENT} * (n_x + n_y)"
+        return (x.filter("component_x != main").join(y.drop("main"), "shingle")
+                .filter(f"component_x != component_y and (component_y = main or node_x < node_y) and {enough}")
+                .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct())
+
+    # Where many meet, a guide from the main group under each shingle comes first.
+    rows = apart(groups).filter(f"crowd >= {CROWD}")
+    guides = (rows.filter("component = main").groupBy("shingle", "main")
+              .agg(F.max(F.struct(F.xxhash64("node", "shingle"), "node", "n", "place", "component")).alias("guide"))
+              .select("shingle", "main", "guide.*"))
+    guided = written(confirmed(meet(rows, guides)), "guided_links")
+    if not guided.isEmpty():
+        links = links.unionByName(guided)
+        groups = written(component_labels(shared.select("node").distinct(), links), "guided_groups")
+    more = written(confirmed(meet(apart(groups), apart(groups))), "more_links")
     joined = written(component_labels(shared.select("node").distinct(), links.unionByName(more)), "components")
 
     grouped = joined.join(classes.select("node", "least"), "node")
