@@ -38,13 +38,15 @@ from pyspark.sql import types as T
 from missive.llm.text import column_bytes, gram_hashes, pieces, prefix_sums, span_hashes
 
 GRAM = 24
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
+BLOCK_RUNS = 4_000
 LAST = 2**63 - 1
 
 CHUNKS = "chunk long, body binary, n_bytes long, ids array<long>, digests array<binary>"
 QUESTIONS = "bucket long, chunk long, keys binary"
 ANSWERS = "chunk long, bucket long, known binary"
-RUNS = "bucket long, chunk long, bytes binary, sizes binary, ids binary, starts binary, ends binary"
+RUNS = "bucket long, chunk long, keys binary, bytes binary, sizes binary, ids binary, starts binary, ends binary"
 SPANS = "chunk long, starts binary, ends binary"
 
 
@@ -166,6 +168,11 @@ def covered(ids: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     return cover
 
 
+def _short(keys: np.ndarray) -> bytes:
+    """The lower 6 bytes of each key; the upper ones chose its bucket."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(LAST).to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -207,15 +214,18 @@ def _ask(buckets: int, length: int):
         for batch in batches:
             for chunk, body in zip(batch.column("chunk").to_pylist(), batch.column("body")):
                 keys = np.unique(window_runs(*column_bytes(_open(body.as_buffer()).column("text")), length)[0])
-                yield _table([(b, chunk, keys[i:j].tobytes()) for b, i, j in _slices(bucket_of(keys, buckets))], QUESTIONS)
+                yield _table([(b, chunk, _short(keys[i:j])) for b, i, j in _slices(bucket_of(keys, buckets))], QUESTIONS)
     return ask
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """For each chunk, which of its keys another chunk has."""
-    parts = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked.column("keys")]
-    _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    known = np.split(counts[which] > 1, np.cumsum([len(p) for p in parts])[:-1])
+    parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6) for k in asked.column("keys")]
+    sizes = [len(p) for p in parts]
+    keys = np.zeros((sum(sizes), 8), np.uint8)
+    np.concatenate(parts, out=keys[:, :6])
+    _, which, counts = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
+    known = np.split(counts[which] > 1, np.cumsum(sizes)[:-1])
     rows = zip(asked.column("chunk").to_pylist(), asked.column("bucket").to_pylist(), (np.packbits(k).tobytes() for k in known))
     return pa.Table.from_batches([_table(list(rows), ANSWERS)])
 
@@ -254,14 +264,14 @@ def _send_runs(buckets: int, length: int):
                 least = np.empty_like(ids)
                 least[order] = ids[order][first][np.cumsum(first) - 1]
                 later = ids > least
-                yield _table([(chunk % buckets, chunk, None, None, None, starts[later].astype(np.int32).tobytes(),
+                yield _table([(chunk % buckets, chunk, None, None, None, None, starts[later].astype(np.int32).tobytes(),
                                (starts + sizes)[later].astype(np.int32).tobytes())], RUNS)
                 order = np.flatnonzero(~later)
                 order = order[np.argsort(keys[order], kind="stable")]
                 keys, starts, sizes, ids = keys[order], starts[order], sizes[order], ids[order]
-                at = np.minimum(starts[:, None] + np.arange(width), len(data) - 1)
-                runs = np.where(np.arange(width) < sizes[:, None], data[at], 0).astype(np.uint8)
-                yield _table([(b, chunk, runs[i:j].tobytes(), sizes[i:j].astype(np.uint8).tobytes(), ids[i:j].tobytes(),
+                views = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+                runs = views[starts] * (np.arange(width) < sizes[:, None])
+                yield _table([(b, chunk, keys[i:j].astype(np.uint32).tobytes(), pa.compress(runs[i:j].tobytes(), "zstd", asbytes=True), sizes[i:j].astype(np.uint8).tobytes(), ids[i:j].tobytes(),
                                starts[i:j].astype(np.int32).tobytes(), None)
                               for b, i, j in _slices(bucket_of(keys, buckets))], RUNS)
     return send
@@ -278,17 +288,28 @@ def _find_spans(length: int):
         spans = list(zip(*(whole.column(c).to_pylist() for c in ("chunk", "starts", "ends"))))
         sent = sent.filter(pa.compute.is_null(sent.column("ends")))
         if sent.num_rows:
-            sizes = joined(sent.column("sizes"), np.uint8).astype(np.int64)
-            row, offset, repeats = maximal_repeats(joined(sent.column("bytes"), np.uint8).reshape(-1, width), sizes, length)
-            cover = covered(joined(sent.column("ids"), np.int64)[row], repeats)
-            hit = np.flatnonzero(cover)
-            starts = joined(sent.column("starts"), np.int32)[row[hit]] + offset[hit]
-            held = np.repeat(np.arange(sent.num_rows), [len(x.as_buffer()) for x in sent.column("sizes")])[row[hit]]
-            order = np.argsort(held, kind="stable")
+            keys = joined(sent.column("keys"), np.uint32)  # enough to keep equal windows together
+            runs = np.concatenate([np.frombuffer(pa.decompress(x.as_buffer(), len(n.as_buffer()) * width, "zstd"), np.uint8)
+                                   for x, n in zip(sent.column("bytes"), sent.column("sizes"))]).reshape(-1, width)
+            sizes, ids, starts = (joined(sent.column(c), kind).astype(np.int64) for c, kind in (("sizes", np.uint8), ("ids", np.int64), ("starts", np.int32)))
+            held = np.repeat(np.arange(sent.num_rows), [len(x.as_buffer()) for x in sent.column("sizes")])
+            order = np.argsort(keys, kind="stable")
+            edges = np.append(np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]])), len(keys))
+            first, found = 0, []
+            while first < len(keys):  # equal windows share a key, so blocks end between keys
+                last = edges[max(np.searchsorted(edges, first + BLOCK_RUNS, "right") - 1, np.searchsorted(edges, first, "right"))]
+                at = order[first:last]
+                row, offset, repeats = maximal_repeats(runs[at], sizes[at], length)
+                cover = covered(ids[at][row], repeats)
+                hit = np.flatnonzero(cover)
+                begin = starts[at][row[hit]] + offset[hit]
+                found.append(np.column_stack([held[at][row[hit]], begin, begin + cover[hit]]))
+                first = last
+            found = np.concatenate(found)
+            found = found[np.argsort(found[:, 0], kind="stable")]
             chunks = sent.column("chunk").to_pylist()
-            for i, a, b in _slices(held[order]):
-                at = order[a:b]
-                spans.append((chunks[i], starts[at].astype(np.int32).tobytes(), (starts + cover[hit])[at].astype(np.int32).tobytes()))
+            spans += [(chunks[i], found[a:b, 1].astype(np.int32).tobytes(), found[a:b, 2].astype(np.int32).tobytes())
+                      for i, a, b in _slices(found[:, 0])]
         return pa.Table.from_batches([_table(spans, SPANS)])
     return find
 
@@ -300,11 +321,9 @@ def _cut(names: list[str], length: int, as_text: bool):
                 copies, spans = (batch.column(c)[row].as_py() for c in ("copies", "spans"))
                 rows = _open(batch.column("body")[row].as_buffer())
                 data, bounds = column_bytes(rows.column("text"))
-                depth = np.zeros(len(data) + 1, np.int32)
-                for span in spans or []:
-                    for edge, step in (("starts", 1), ("ends", -1)):
-                        depth += step * np.bincount(np.frombuffer(span[edge], np.int32), minlength=len(depth)).astype(np.int32)
-                gone = np.cumsum(depth)[:-1] > 0
+                starts, ends = (np.bincount(np.concatenate([np.zeros(0, np.int32)] + [np.frombuffer(span[edge], np.int32) for span in spans or []]),
+                                            minlength=len(data) + 1) for edge in ("starts", "ends"))
+                gone = np.cumsum(starts - ends)[:-1] > 0
                 for i in copies or []:
                     if bounds[i + 1] - bounds[i] >= length:
                         gone[bounds[i]:bounds[i + 1]] = True
@@ -336,7 +355,7 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 50, as_text: bool =
     docs.mapInArrow(_chunks, CHUNKS).write.parquet(f"{path}/chunks")
     chunks = spark.read.schema(CHUNKS).parquet(f"{path}/chunks")
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = 1 + total // CHUNK_BYTES
+    buckets = 1 + total // BUCKET_BYTES
 
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("ids", "digests")).alias("row", "doc"))
     least = (listed.groupBy("doc.digests").agg(F.min("doc.ids").alias("least"), F.max("doc.ids").alias("most"))
