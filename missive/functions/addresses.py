@@ -16,7 +16,8 @@ from missive.functions.headers import strip_space
 # One entry: quoted strings, bracketed addresses and plain characters up to
 # the next top-level comma. An unclosed quote or bracket runs to the end of
 # the header, so the entry is kept whole (and later flagged as malformed).
-ENTRY_PATTERN = r'(?:"[^"]*(?:"|$)|<[^>]*(?:>|$)|[^,"<])+'
+# Possessive repeats keep no way back, so an entry may be of any length.
+ENTRY_PATTERN = r'(?:"[^"]*+(?:"|$)|<[^>]*+(?:>|$)|[^,"<]++)++'
 
 
 def split_entries(value: Column) -> Column:

@@ -18,6 +18,8 @@ gathered into one task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +160,7 @@ def correspondence_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, extrapolate_every: int = 12) -> DataFrame:
+             extrapolate_every: int = 12) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling rank spreads over all nodes.
 
     ``links`` is (src, dst, weight); a link carries the share weight / (sum
@@ -221,7 +223,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     interval = extrapolate_every
     next_try = interval
     fallback = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (graph.join(ranks.select(F.col("node").alias("src"), "rank", "prev", "dangling"), "src")
                .groupBy(F.col("dst").alias("node"))
@@ -272,7 +274,7 @@ def address_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
-def hop_distances(links: DataFrame, source: str, max_hops: int = 10_000) -> DataFrame:
+def hop_distances(links: DataFrame, source: str) -> DataFrame:
     """(node, hops): shortest directed hop count from ``source`` (breadth-first)."""
     spark = links.sparkSession
     rounds = _Rounds(spark, every=1)
@@ -280,7 +282,7 @@ def hop_distances(links: DataFrame, source: str, max_hops: int = 10_000) -> Data
     seen = rounds.keep(spark.createDataFrame([(source, 0)], "node string, hops int"), 1)
     frontier = seen
     hops = 0
-    while hops < max_hops:
+    while True:
         hops += 1
         reached = (adj.join(frontier.select(F.col("node").alias("src")), "src")
                    .select(F.col("dst").alias("node")).distinct()

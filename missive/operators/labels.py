@@ -62,8 +62,8 @@ def label_lines(versions: DataFrame, label_codes: DataFrame) -> DataFrame:
                       F.lit("format"))
                .when(~in_range, F.lit("range")))
     return checked.select("message_key", "path", "line_no", "line_text",
-                          F.col("_c").cast("int").alias("category"), F.col("_s").cast("int").alias("subcategory"),
-                          F.col("_f").cast("int").alias("frequency"), problem.alias("problem"))
+                          F.col("_c").try_cast("int").alias("category"),
+                          F.col("_s").try_cast("int").alias("subcategory"), F.col("_f").try_cast("int").alias("frequency"), problem.alias("problem"))
 
 
 def ingest_labels(label_files: DataFrame, label_codes: DataFrame) -> DataFrame:

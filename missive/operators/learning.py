@@ -94,27 +94,47 @@ def label_classifier(messages: DataFrame, listing: DataFrame, labels: DataFrame,
     return result, report
 
 
+def label_classifier_evaluation(classified: DataFrame) -> DataFrame:
+    """Held-out accuracy of the topic classifier next to always guessing the
+    commonest label, from the rows that ``label_classifier`` returns."""
+    known = classified.filter("true_subcategory is not null")
+    most = (known.filter("not held_out").groupBy("true_subcategory").agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.min_by("true_subcategory", F.struct(-F.col("n"), "true_subcategory")).alias("majority_subcategory")))
+    right = lambda guess: F.avg(F.when(F.col("held_out"), (F.col("true_subcategory") == F.col(guess)).cast("double")))
+    return known.crossJoin(F.broadcast(most)).agg(
+        F.count_if(~F.col("held_out")).alias("n_training"), F.count_if("held_out").alias("n_held_out"),
+        F.max("majority_subcategory").alias("majority_subcategory"), right("majority_subcategory").alias("baseline_accuracy"),
+        right("predicted_subcategory").alias("accuracy"))
+
+
 def load_classifier(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
 def topic_model(messages: DataFrame, listing: DataFrame, k: int = 10, max_iter: int = 20,
-                vocab_size: int = 5000, model_path: str | None = None, seed: int = 7) -> DataFrame:
-    """Latent topics of message bodies (LDA); one row per message with its topic mixture."""
-    text = message_text(messages, listing)
+                model_path: str | None = None, seed: int = 7) -> DataFrame:
+    """Latent topics of message bodies (LDA); one row per message with its topic mixture.
+
+    Every word of the bodies counts. A body without words has no mixture and
+    no topic.
+    """
+    body = body_text(normalize_newlines(F.col("content")))
+    text = messages.select("path").join(listing.select("path", F.coalesce(body, F.lit("")).alias("text")), "path")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}{3,}", gaps=False,
                                toLowercase=True)
     stop = StopWordsRemover(inputCol="words", outputCol="terms")
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=2.0)
+    words = stop.transform(tokenizer.transform(text)).select(F.explode("terms")).distinct().count()
+    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(words, 1), minDF=1.0)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol="features",
               topicDistributionCol="mixture")
     model = Pipeline(stages=[tokenizer, stop, counts, lda]).fit(text)
     if model_path:
         model.write().overwrite().save(model_path)
     mixture = vector_to_array("mixture")
+    some = F.size("terms") > 0
     return model.transform(text).select(
-        "path", mixture.alias("topic_mixture"),
-        (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int").alias("top_topic"))
+        "path", F.when(some, mixture).alias("topic_mixture"),
+        F.when(some, F.array_position(mixture, F.array_max(mixture)) - 1).cast("int").alias("top_topic"))
 
 
 def topic_terms(model: PipelineModel, n_terms: int = 10) -> DataFrame:

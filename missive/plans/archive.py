@@ -13,33 +13,29 @@ input folder within a session, so a series of jobs parses each file once.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.operators.edges import message_edges
-from missive.operators.ingest import ingest_messages
+from missive.operators.ingest import ingest_messages, quarantine_bad_messages
 from missive.operators.labels import ingest_labels
 from missive.operators.responses import reply_pairs
-from missive.session import scratch_dir
-from missive.sources.archive import (read_label_codes, read_label_files, read_mail_files, spread,
-                                     table_path)
+from missive.session import hadoop_path, scratch_dir
+from missive.sources.archive import (read_label_codes, read_label_files, read_mail_files, table_path)
 
 _OPEN: dict[tuple, "Archive"] = {}
 _LOCK = threading.RLock()
 
 
-def _fingerprint(table_dir: str) -> tuple:
-    parts = []
+def _fingerprint(spark: SparkSession, table_dir: str) -> tuple:
+    """Size and time of every file of the tables; new data, new fingerprint."""
+    found = []
     for name in ("mail_files", "label_files", "label_codes"):
-        path = table_path(table_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((name, None, None))
-    return tuple(parts)
+        files, at = hadoop_path(spark, table_path(table_dir, name))
+        if files.exists(at):
+            found += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files.listStatus(at)]
+    return tuple(found)
 
 
 class Archive:
@@ -53,7 +49,7 @@ class Archive:
 
     @classmethod
     def open(cls, spark: SparkSession, table_dir: str) -> "Archive":
-        key = (spark.sparkContext.applicationId, os.path.abspath(table_dir), _fingerprint(table_dir))
+        key = (spark.sparkContext.applicationId, table_dir, _fingerprint(spark, table_dir))
         with _LOCK:
             if key not in _OPEN:
                 _OPEN[key] = cls(spark, table_dir)
@@ -61,7 +57,7 @@ class Archive:
 
     # raw listings -------------------------------------------------------
     def mail_files(self) -> DataFrame:
-        return spread(read_mail_files(self.spark, self.table_dir))
+        return read_mail_files(self.spark, self.table_dir)
 
     def label_files(self) -> DataFrame:
         return read_label_files(self.spark, self.table_dir)
@@ -69,13 +65,18 @@ class Archive:
     def label_codes(self) -> DataFrame:
         return read_label_codes(self.spark, self.table_dir)
 
+    def work(self) -> str:
+        """The folder of this archive's tables, one for the session."""
+        with _LOCK:
+            if self._work is None:
+                self._work = scratch_dir(self.spark, "archive")
+            return self._work
+
     # derived tables -----------------------------------------------------
     def _materialize(self, name: str, build) -> DataFrame:
         with _LOCK:
             if name not in self._tables:
-                if self._work is None:
-                    self._work = scratch_dir(self.spark, "archive")
-                path = f"{self._work}/{name}"
+                path = f"{self.work()}/{name}"
                 build().write.mode("overwrite").parquet(path)
                 self._tables[name] = path
         return self.spark.read.parquet(self._tables[name])
@@ -83,6 +84,9 @@ class Archive:
     def messages(self) -> DataFrame:
         return self._materialize("messages", lambda: ingest_messages(self.mail_files()))
 
+    def quarantine(self) -> DataFrame:
+        return self._materialize("quarantine", lambda: quarantine_bad_messages(self.messages()))
+
     def edges(self) -> DataFrame:
         return self._materialize("edges", lambda: message_edges(self.messages()))
 

@@ -65,16 +65,28 @@ def direct_broadcast_report(mail_files: DataFrame, out_dir: str, k_direct: int =
 
 
 def write_ranking_report(mail_files: DataFrame, out_dir: str, k: int = 3) -> DataFrame:
-    """Write the direct-recipient ranking as a table and a text report, and read it back."""
+    """Write the direct-recipient ranking and the reply pairs as tables and
+    text reports; returns the ranking as read back."""
     messages = write_messages(mail_files, out_dir)
     ranking = write_table(T.top_direct_recipients(messages, k)
                           .select("rank", F.col("recipient").alias("address"), "n_messages"),
                           f"{out_dir}/direct_recipient_ranking")
     line = F.format_string("%d. %s (%d direct messages)", "rank", "address", "n_messages")
     write_report(ranking.orderBy("rank").select(line.alias("value")), f"{out_dir}/direct_recipient_report")
+    write_reply_report(R.reply_pairs(message_edges(messages)), out_dir)
     return ranking.orderBy("rank")
 
 
+def write_reply_report(pairs: DataFrame, out_dir: str) -> DataFrame:
+    """Write all reply pairs as a table and as a report of one JSON object a
+    line, which keeps any text exactly; returns the pairs read from the report."""
+    columns = ["initial_path", "subject", "sender", "recipient", "response_path", "response_seconds"]
+    written = write_table(pairs, f"{out_dir}/reply_pairs").select(*columns)
+    written.select(F.to_json(F.struct(*columns)).alias("value")).write.mode("overwrite").text(f"{out_dir}/reply_report")
+    lines = pairs.sparkSession.read.schema("value string").text(f"{out_dir}/reply_report")
+    return lines.select(F.from_json("value", written.schema).alias("pair")).select("pair.*")
+
+
 def fastest_responses_report(mail_files: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     """Write every reply pair, then report the k closest in time."""
     messages = write_messages(mail_files, out_dir)
@@ -113,20 +125,15 @@ def labeled_volume_report(mail_files: DataFrame, label_files: DataFrame, out_dir
 def monthly_message_archive(messages: DataFrame, out_dir: str) -> DataFrame:
     """Write messages partitioned by UTC send month ('undated' when unknown).
 
-    Dynamic partition overwrite replaces exactly the months present in this
-    run, so re-running never duplicates rows. Returns rows per partition.
+    Each run replaces the whole table, so a message that changed its month
+    is not left behind in the old one. Returns rows per partition.
     """
     month = F.coalesce(F.date_format("sent_at", "yyyy-MM"), F.lit("undated"))
     spark = messages.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Sorting within tasks (no shuffle) lets each task write one file per
-        # month it holds; a busy month is spread over all tasks.
-        (messages.withColumn("month", month).sortWithinPartitions("month")
-         .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/messages_by_month"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Sorting within tasks (no shuffle) lets each task write one file per
+    # month it holds; a busy month is dealt over all tasks.
+    (messages.withColumn("month", month).sortWithinPartitions("month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{out_dir}/messages_by_month"))
     written = spark.read.option("basePath", f"{out_dir}/messages_by_month").parquet(f"{out_dir}/messages_by_month")
     as_date = F.when(F.col("month").cast("string") == "undated", F.lit(None).cast("date")).otherwise(
         F.to_date(F.concat(F.col("month").cast("string"), F.lit("-01"))))

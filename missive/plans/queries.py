@@ -20,7 +20,7 @@ from missive.operators import learning as LRN
 from missive.operators import similarity as SIM
 from missive.operators import responses as R
 from missive.operators import traffic as T
-from missive.operators.ingest import message_files, quarantine_bad_messages as _quarantine
+from missive.operators.ingest import message_files
 from missive.plans import jobs as J
 from missive.plans.archive import Archive
 from missive.session import scratch_dir
@@ -45,13 +45,12 @@ def message_keys(spark, folder):
 
 
 def ingest_messages(spark, folder):
-    """Parse the archive and write the messages table (with its quarantine)."""
-    out = scratch_dir(spark, "ingest_messages")
-    return J.write_messages(_a(spark, folder).mail_files(), out)
+    """Parse the archive into the messages table that all later jobs read."""
+    return _a(spark, folder).messages()
 
 
 def quarantine_bad_messages(spark, folder):
-    return _quarantine(_a(spark, folder).messages())
+    return _a(spark, folder).quarantine()
 
 
 def ingest_labels(spark, folder):
@@ -374,7 +373,17 @@ def write_ranking_report(spark, folder):
 
 
 def monthly_message_archive(spark, folder):
-    return J.monthly_message_archive(_a(spark, folder).messages(), scratch_dir(spark, "monthly_archive"))
+    return J.monthly_message_archive(_a(spark, folder).messages(), _a(spark, folder).work())
+
+
+def write_reply_report(spark, folder):
+    return J.write_reply_report(_a(spark, folder).pairs(), f"{_a(spark, folder).work()}/report")
+
+
+def reply_pairs_by_subject_group(spark, folder):
+    """Reply pairs for each original and reply subject: which subjects make
+    reply matching grow."""
+    return _a(spark, folder).pairs().groupBy("subject", "response_subject").agg(F.count(F.lit(1)).alias("n_pairs"))
 
 
 
@@ -490,6 +499,10 @@ def label_classifier(spark, folder):
     return result
 
 
+def label_classifier_evaluation(spark, folder):
+    return LRN.label_classifier_evaluation(label_classifier(spark, folder))
+
+
 def topic_model(spark, folder, k: int = 10):
     """Fit a topic model on message bodies and give each message its topic mixture."""
     a = _a(spark, folder)

@@ -9,7 +9,6 @@ and a checkpoint folder for iterative jobs and streaming state.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,12 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session and used as is. Only where it is unset (local runs and tests)
-    a fresh private folder is created and recorded in the session, so the
-    same run keeps using it.
+    session and used as is. Where it is unset, a local run gets a fresh
+    private folder, recorded in the session so that the run keeps using it;
+    on a cluster that would be another disk for each executor, so it fails.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="missive-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -64,10 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Spark itself sees ``path``, local or remote."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     path = root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    files, at = hadoop_path(spark, path)
+    files.mkdirs(at)
     return path

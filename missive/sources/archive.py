@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from missive.session import hadoop_path
+
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("content", T.StringType()),
@@ -60,15 +62,20 @@ def read_corpus(spark: SparkSession, glob: str) -> DataFrame:
 
     Each file becomes one row with its whole text, like the listing tables.
     Spark's file metadata supplies the path, size and modification time.
-    Note that the text reader skips zero-byte files.
+    The text reader skips files without a byte; they are added with an empty
+    text, since an empty label file still labels its message.
     """
     raw = spark.read.text(glob, wholetext=True)
+    files, at = hadoop_path(spark, glob)
+    empty = [(f.getPath().toUri().toString(), "", 0, f.getModificationTime())
+             for f in files.globStatus(at) or [] if f.isFile() and f.getLen() == 0]
+    rows = spark.createDataFrame(empty, "path string, content string, size_bytes bigint, modified bigint")
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_size").cast("bigint").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    ).unionByName(rows.select("path", "content", "size_bytes", F.timestamp_millis("modified").alias("modified_at")))
 
 
 def strip_suffix(path: Column, suffix: str) -> Column:
@@ -132,20 +139,6 @@ def message_keys(mail_files: DataFrame, label_files: DataFrame) -> DataFrame:
                         stem(F.col("path")).alias("message_key"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large archive is read as many file splits and this does nothing. A
-    small one packed into a single Parquet row group would otherwise be
-    parsed by one task; it is then dealt round-robin over the cores.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 # Reference statements (DuckDB SQL over the listing tables) stating what
 # ``current_files`` and ``message_keys`` return; the tests compare with them.
 CURRENT_FILES_SQL = """

@@ -80,22 +80,29 @@ def streaming_top_broadcast_sender(spark, source, out_dir, checkpoint, k: int =
 
 
 def streaming_hourly_volume(spark, source, out_dir, checkpoint, max_files_per_trigger=None):
-    """Messages per send hour; late files update hours already written."""
-    listing = listing_stream(spark, source, max_files_per_trigger)
-    parsed = (parse_messages(listing.filter(F.col("path").endswith(MESSAGE_SUFFIX))
-                             .select("path", "content", "modified_at"))
-              .dropDuplicates(["path"]).filter(F.col("sent_at").isNotNull()))
+    """Messages per send hour; late files update hours already written.
+
+    A path counts once, by its earliest listing, in whatever order the
+    listings arrive.
+    """
     late = (F.unix_micros("modified_at") - F.unix_micros("sent_at")) > 24 * 3600 * 1_000_000
-    hourly = (parsed.groupBy(F.window("sent_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(late).alias("n_late"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_messages", "n_late"))
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("n_messages", T.LongType()), T.StructField("n_late", T.LongType())])
-    log = BatchLog(spark, f"{out_dir}/hourly", schema)
-    run_until_caught_up(hourly, checkpoint, lambda df, bid: log.write(df, bid), output_mode="update")
-    return log.latest(["window_start"])
+    first = _first_listings(spark, source, out_dir, checkpoint, max_files_per_trigger)
+    return (first.groupBy(F.window("sent_at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(late).alias("n_late"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages", "n_late"))
+
+
+def _first_listings(spark, source, out_dir, checkpoint, max_files_per_trigger) -> DataFrame:
+    """(path, modified_at, sent_at): the earliest listing of each dated message."""
+    listing = listing_stream(spark, source, max_files_per_trigger)
+    parsed = parse_messages(listing.filter(F.col("path").endswith(MESSAGE_SUFFIX))
+                            .select("path", "content", "modified_at")).filter(F.col("sent_at").isNotNull())
+    first = (parsed.groupBy("path").agg(F.min("modified_at").alias("modified_at"), F.min("sent_at").alias("sent_at")))
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
+                           T.StructField("sent_at", T.TimestampType())])
+    log = BatchLog(spark, f"{out_dir}/first_seen", schema)
+    run_until_caught_up(first, checkpoint, lambda df, bid: log.write(df, bid), output_mode="update")
+    return log.latest(["path"])
 
 
 def streaming_watermarked_daily_volume(spark, source, out_dir, checkpoint, lateness: str = "2 days",
@@ -118,16 +125,9 @@ def streaming_watermarked_daily_volume(spark, source, out_dir, checkpoint, laten
 def streaming_late_file_report(spark, source, out_dir, checkpoint, min_lag_days: int = 30,
                                max_files_per_trigger=None):
     """Paths whose first listing came more than ``min_lag_days`` after the send time."""
-    listing = listing_stream(spark, source, max_files_per_trigger)
-    parsed = parse_messages(listing.filter(F.col("path").endswith(MESSAGE_SUFFIX))
-                            .select("path", "content", "modified_at")).filter(F.col("sent_at").isNotNull())
-    first = (parsed.groupBy("path").agg(F.min("modified_at").alias("modified_at"), F.min("sent_at").alias("sent_at")))
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
-                           T.StructField("sent_at", T.TimestampType())])
-    log = BatchLog(spark, f"{out_dir}/first_seen", schema)
-    run_until_caught_up(first, checkpoint, lambda df, bid: log.write(df, bid), output_mode="update")
+    first = _first_listings(spark, source, out_dir, checkpoint, max_files_per_trigger)
     lag = F.floor((F.unix_micros("modified_at") - F.unix_micros("sent_at")) / (86400 * 1_000_000)).cast("bigint")
-    return (log.latest(["path"]).select("path", "sent_at", "modified_at", lag.alias("lag_days"))
+    return (first.select("path", "sent_at", "modified_at", lag.alias("lag_days"))
             .filter((F.unix_micros("modified_at") - F.unix_micros("sent_at")) > min_lag_days * 86400 * 1_000_000))
 
 
