@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from missive.functions import addresses as A
 from missive.functions.headers import body_text, normalize_newlines
+from missive.operators.ingest import latest_by_path, message_files
 from missive.operators.labels import equal_width_histogram
 from missive.operators.traffic import is_broadcast, is_direct
 from missive.sources.archive import folder_of
@@ -139,20 +140,23 @@ def subject_threads(messages: DataFrame) -> DataFrame:
                  F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")))
 
 
-def body_word_counts(listing: DataFrame) -> DataFrame:
-    """Word count of each listing's body (runs of non-white-space)."""
+def body_word_counts(mail_files: DataFrame) -> DataFrame:
+    """(path, n_words, size_bytes) of each message: words are runs of
+    non-white-space in its current body. They are counted where the files are
+    read, so only numbers are shuffled."""
     body = body_text(normalize_newlines(F.col("content")))
-    return listing.select("path", "size_bytes", "modified_at", F.regexp_count(body, F.lit(r"\S+")).alias("n_words"))
+    counted = message_files(mail_files).select("path", "size_bytes", "modified_at",
+                                               F.regexp_count(body, F.lit(r"\S+")).alias("n_words"))
+    return latest_by_path(counted, ["path", "n_words", "size_bytes"])
 
 
-def body_length_stats(message_listing: DataFrame) -> DataFrame:
+def body_length_stats(mail_files: DataFrame) -> DataFrame:
     """Per folder: message count, word count statistics and bytes.
 
-    ``message_listing`` is the current listing of each message path.
     The median is the lower middle value (``percentile_disc``), kept as a
     count per distinct value, so it stays small for any folder size.
     """
-    words = body_word_counts(message_listing).withColumn("folder", folder_of(F.col("path")))
+    words = body_word_counts(mail_files).withColumn("folder", folder_of(F.col("path")))
     return (words.groupBy("folder")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("n_words").cast("bigint").alias("min_words"),
                  F.max("n_words").cast("bigint").alias("max_words"), F.avg("n_words").alias("mean_words"),

@@ -230,6 +230,26 @@ def subject_terms_per_label(labeled_with_subject: DataFrame, labels: DataFrame,
             .select("category", "subcategory", "rank", "word", "n_messages"))
 
 
+def sender_tone_timeline(messages: DataFrame, labels: DataFrame, category: int = 4) -> DataFrame:
+    """Each sender's main tone in each month with such labels, and the one before.
+
+    The main tone has the greatest sum of frequencies, ties to the smallest
+    subcategory. Senders without a name are one group.
+    """
+    tones = (labels.filter(F.col("category") == category).groupBy("message_key", "subcategory")
+             .agg(F.sum("frequency").alias("weight")).groupBy("message_key")
+             .agg(F.collect_list(F.struct("subcategory", "weight")).alias("tones")))  # at most one for each legend entry
+    monthly = (messages.filter("sent_at is not null").join(tones, "message_key")
+               .select("sender", F.trunc("sent_at", "month").alias("month"), F.posexplode("tones").alias("at", "tone"))
+               .groupBy("sender", "month", "tone.subcategory")
+               .agg(F.sum("tone.weight").alias("weight"), F.count_if(F.col("at") == 0).alias("n"))
+               .groupBy("sender", "month")
+               .agg(F.sum("n").alias("n_messages"), F.min(F.struct(-F.col("weight"), "subcategory", "weight")).alias("main")))
+    return monthly.select("sender", "month", "n_messages", F.col("main.subcategory").alias("main_tone"),
+                          F.col("main.weight").alias("tone_weight"),
+                          F.lag("main.subcategory").over(Window.partitionBy("sender").orderBy("month")).alias("previous_tone"))
+
+
 # Reference statements (DuckDB SQL over label_files and label_codes) stating
 # what the label jobs return; the tests compare the jobs with them.
 CHECKED_LABEL_LINES_SQL = """

@@ -12,10 +12,12 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.functions.headers import body_text, normalize_newlines
+from missive.operators.ingest import latest_by_path, message_files
+from missive.operators.search import words_of
 
 TOPIC_CATEGORY = 3
 NUM_FEATURES = 1 << 18
@@ -111,37 +113,43 @@ def load_classifier(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def topic_model(messages: DataFrame, listing: DataFrame, k: int = 10, max_iter: int = 20,
-                model_path: str | None = None, seed: int = 7) -> DataFrame:
-    """Latent topics of message bodies (LDA); one row per message with its topic mixture.
+def message_terms(files: DataFrame) -> DataFrame:
+    """(path, terms): the words of each message's current body, without stop words.
 
-    Every word of the bodies counts. A body without words has no mixture and
-    no topic.
+    Bodies are split into words where they are read and shuffled once.
     """
     body = body_text(normalize_newlines(F.col("content")))
-    text = messages.select("path").join(listing.select("path", F.coalesce(body, F.lit("")).alias("text")), "path")
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}{3,}", gaps=False,
-                               toLowercase=True)
-    stop = StopWordsRemover(inputCol="words", outputCol="terms")
-    words = stop.transform(tokenizer.transform(text)).select(F.explode("terms")).distinct().count()
+    words = message_files(files).select("path", "modified_at", words_of(body).alias("words"))
+    terms = StopWordsRemover(inputCol="words", outputCol="terms").transform(words)
+    return latest_by_path(terms.select("path", "modified_at", "terms"), ["path", "terms"])
+
+
+def topic_model(texts: DataFrame, k: int = 10, max_iter: int = 60, seed: int = 7) -> PipelineModel:
+    """Learn ``k`` latent topics (LDA) from ``texts`` (path, terms).
+
+    Every word of the texts counts, whatever the size of the vocabulary.
+    """
+    words = texts.select(F.explode("terms")).distinct().count()
     counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(words, 1), minDF=1.0)
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol="features",
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=0.2, seed=seed, featuresCol="features",
               topicDistributionCol="mixture")
-    model = Pipeline(stages=[tokenizer, stop, counts, lda]).fit(text)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    return Pipeline(stages=[counts, lda]).fit(texts)
+
+
+def topic_mixtures(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """(path, topic_mixture, top_topic) of each text. One without words has
+    no mixture and no topic."""
     mixture = vector_to_array("mixture")
     some = F.size("terms") > 0
-    return model.transform(text).select(
+    return model.transform(texts).select(
         "path", F.when(some, mixture).alias("topic_mixture"),
         F.when(some, F.array_position(mixture, F.array_max(mixture)) - 1).cast("int").alias("top_topic"))
 
 
 def topic_terms(model: PipelineModel, n_terms: int = 10) -> DataFrame:
-    """The most weighted vocabulary terms of each topic of a fitted topic pipeline."""
-    vocab = model.stages[2].vocabulary
-    topics = model.stages[3].describeTopics(n_terms)
-    spark = topics.sparkSession
-    lookup = spark.createDataFrame([(i, w) for i, w in enumerate(vocab)], "term_index int, term string")
-    return (topics.select("topic", F.posexplode("termIndices").alias("rank", "term_index"))
-            .join(F.broadcast(lookup), "term_index").select("topic", "rank", "term"))
+    """(topic, rank, term, weight): the likeliest words of each topic."""
+    vocabulary = model.stages[0].vocabulary
+    topics = model.stages[1].describeTopics(n_terms).collect()  # n_terms rows for each topic
+    rows = [(t.topic, rank, vocabulary[i], float(w))
+            for t in topics for rank, (i, w) in enumerate(zip(t.termIndices, t.termWeights), 1)]
+    return SparkSession.active().createDataFrame(rows, "topic int, rank int, term string, weight double")

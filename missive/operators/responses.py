@@ -169,3 +169,23 @@ def unanswered_direct_mail(direct: DataFrame, pairs: DataFrame) -> DataFrame:
     marked = direct.filter(F.col("sender").isNotNull()).select("path", "recipient").join(answered, "path", "left")
     return (marked.groupBy("recipient")
             .agg(F.count(F.lit(1)).alias("n_direct"), F.count_if(F.col("answered").isNull()).alias("n_unanswered")))
+
+
+def answers_per_label(edges: DataFrame, pairs: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
+    """For each label of the legend, the edges of the messages that carry it,
+    how many were answered, and the mean of their quickest answers.
+
+    Edges are summed up per message before labels multiply them.
+    """
+    quickest = (pairs.groupBy(F.col("initial_path").alias("path"), "recipient")
+                .agg(F.min("response_seconds").alias("seconds")))
+    per_message = (edges.select("message_key", "path", "recipient").join(quickest, ["path", "recipient"], "left")
+                   .groupBy("message_key").agg(F.count("*").alias("edges"), F.count("seconds").alias("answered"),
+                                               F.sum("seconds").alias("seconds")))
+    per_label = (labels.select("message_key", "category", "subcategory").distinct().join(per_message, "message_key")
+                 .groupBy("category", "subcategory")
+                 .agg(F.sum("edges").alias("edges"), F.sum("answered").alias("answered"), F.sum("seconds").alias("seconds")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return (codes.select("category", "subcategory").join(per_label, ["category", "subcategory"], "left")
+            .select("category", "subcategory", count("edges").alias("n_edges"), count("answered").alias("n_answered"),
+                    F.when(F.col("answered") > 0, F.col("seconds") / F.col("answered")).alias("mean_seconds")))

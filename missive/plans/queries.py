@@ -1,7 +1,7 @@
 """Ready-to-run analyses over an archive folder.
 
 Each function takes a session and a folder holding the ``mail_files``,
-``label_files`` and ``label_codes`` tables and returns the result as a
+``label_files`` and ``label_codes`` tables (topics: ``discussion_files``) and returns the result as a
 DataFrame. Parsed tables are shared through ``Archive`` so a series of
 analyses parses the archive once; whole jobs (``*_report``) start from the
 raw listings and write their outputs under the session's checkpoint folder.
@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from missive.operators import activity as ACT
+from missive.operators import address_book as AB
 from missive.operators import edges as E
 from missive.operators import graph as G
 from missive.operators import labels as L
 from missive.operators import learning as LRN
+from missive.operators import prediction as P
+from missive.operators import quotes as QT
+from missive.operators import search as SRC
 from missive.operators import similarity as SIM
 from missive.operators import responses as R
 from missive.operators import traffic as T
@@ -71,8 +75,17 @@ def cross_folder_copies(spark, folder):
 
 
 def body_length_stats(spark, folder):
-    listing = S.latest_listing(message_files(_a(spark, folder).mail_files()))
-    return ACT.body_length_stats(listing)
+    return ACT.body_length_stats(_a(spark, folder).mail_files())
+
+
+def address_book(spark, folder):
+    """Every person's address with the name they go by."""
+    return AB.address_book(_a(spark, folder).messages())
+
+
+def recover_quoted_messages(spark, folder):
+    """Earlier messages that later ones quote."""
+    return QT.recover_quoted_messages(_a(spark, folder).mail_files())
 
 
 # --- direct and broadcast mail ---------------------------------------------
@@ -280,6 +293,34 @@ def response_time_histogram(spark, folder):
     return R.response_time_histogram(_a(spark, folder).pairs())
 
 
+def _response_features(spark, folder):
+    a = _a(spark, folder)
+    found = P.response_features(a.messages(), ACT.body_word_counts(a.mail_files()), a.edges(), a.pairs())
+    return J.write_table(found, f"{scratch_dir(spark, 'response_features')}/features")
+
+
+def response_classifier_features(spark, folder):
+    """Write and return the table from which the response classifier learns."""
+    return _response_features(spark, folder).select(*P.FEATURE_COLUMNS)
+
+
+def response_classifier(spark, folder, cutoff=P.CUTOFF):
+    """Each newer message's chance of an answer, learnt from the mail before it."""
+    return P.response_classifier(_response_features(spark, folder), f"{scratch_dir(spark, 'response_classifier')}/model", cutoff)
+
+
+def answers_per_label(spark, folder):
+    """Which kinds of labeled mail get answered, and how fast."""
+    a = _a(spark, folder)
+    return R.answers_per_label(a.edges(), a.pairs(), a.labels(), a.label_codes())
+
+
+def sender_tone_timeline(spark, folder):
+    """The main tone of each sender's labeled mail, month by month."""
+    a = _a(spark, folder)
+    return L.sender_tone_timeline(a.messages(), a.labels())
+
+
 def reply_rate_per_sender(spark, folder):
     a = _a(spark, folder)
     return R.reply_rate_per_sender(a.edges(), a.pairs())
@@ -503,11 +544,32 @@ def label_classifier_evaluation(spark, folder):
     return LRN.label_classifier_evaluation(label_classifier(spark, folder))
 
 
+def _discussion_topics(spark, folder, k):
+    """The topics of the discussion posts, learnt once and saved, and their texts."""
+    work = scratch_dir(spark, "topic_model")
+    texts = J.write_table(LRN.message_terms(S.read_table(spark, folder, "discussion_files")), f"{work}/terms")
+    model = LRN.topic_model(texts, k)
+    model.write().save(f"{work}/model")
+    return model, texts
+
+
 def topic_model(spark, folder, k: int = 10):
-    """Fit a topic model on message bodies and give each message its topic mixture."""
+    """Find the topics of discussion posts and each post's mixture of them."""
+    return LRN.topic_mixtures(*_discussion_topics(spark, folder, k))
+
+
+def topic_terms(spark, folder, k: int = 10, n_terms: int = 10):
+    """The likeliest words of each topic that ``topic_model`` finds."""
+    return LRN.topic_terms(_discussion_topics(spark, folder, k)[0], n_terms)
+
+
+def message_search(spark, folder, k: int = 10):
+    """For each label, the messages that best match its description."""
     a = _a(spark, folder)
-    work = scratch_dir(spark, "topic_model")
-    return LRN.topic_model(a.messages(), _current_message_listing(spark, folder), k=k, model_path=f"{work}/model")
+    queries = SRC.query_words(a.label_codes().select("category", "subcategory", "description"), "description")
+    words = [r.word for r in queries.select("word").distinct().collect()]  # those of a legend of some fifty entries
+    index = J.write_table(SRC.index_messages(a.mail_files(), words), f"{scratch_dir(spark, 'search')}/index")
+    return SRC.best_matches(index, queries, k)
 
 
 def near_duplicate_messages(spark, folder, threshold: float = 0.8):

@@ -78,6 +78,14 @@ def read_corpus(spark: SparkSession, glob: str) -> DataFrame:
     ).unionByName(rows.select("path", "content", "size_bytes", F.timestamp_millis("modified").alias("modified_at")))
 
 
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """(path, kind, content, size_bytes) of each message and label file in the
+    folders below ``<root>/archive``; paths start there, wherever the root is."""
+    files = read_corpus(spark, f"{root.rstrip('/')}/archive/*/*{{{MESSAGE_SUFFIX},{LABEL_SUFFIX}}}")
+    path = F.regexp_extract("path", r"[^/]+/[^/]+/[^/]+$", 0)
+    return files.select(path.alias("path"), file_kind(path).alias("kind"), "content", "size_bytes")
+
+
 def strip_suffix(path: Column, suffix: str) -> Column:
     """Remove one trailing ``suffix`` from ``path``, nothing else."""
     return F.regexp_replace(path, _escape(suffix) + "$", "")
