@@ -410,29 +410,22 @@ def response_chains(pairs: DataFrame, threads: DataFrame) -> DataFrame:
     """Longest chain of answers to answers inside each thread.
 
     Only links whose reply is strictly later than the original are used,
-    so the graph has no cycles; depths grow by one per round until stable.
+    so the graph has no cycles. A round moves one link on from the messages
+    that the round before reached: those at the end of some chain of that
+    length. The last round that reaches a message gives its depth, so no round
+    touches messages whose depth no longer changes.
     """
-    spark = pairs.sparkSession
-    rounds = _Rounds(spark)
-    nodes = threads.select(F.col("path").alias("node"))
-    links = with_self_links(
-        pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
-        .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct(),
-        nodes).persist(StorageLevel.MEMORY_AND_DISK)
-    depth = rounds.keep(nodes.select("node", F.lit(0).alias("depth")), 1)
-    round_no = 1
-    while True:
-        round_no += 1
-        new = (links.join(depth.select(F.col("node").alias("src"), "depth"), "src")
-               .groupBy(F.col("dst").alias("node"))
-               .agg(F.max(F.when(F.col("is_self"), F.col("depth")).otherwise(F.col("depth") + 1)).alias("depth"),
-                    F.max(F.when(F.col("is_self"), F.col("depth"))).alias("_old")))
-        new = rounds.keep(new, round_no)
-        changed = new.filter(F.col("depth") > F.col("_old")).limit(1).count()
-        rounds.settle()
-        depth = new.select("node", "depth")
-        if changed == 0:
-            break
+    checkpoint_root(pairs.sparkSession)
+    links = (pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
+             .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct()
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    reached = threads.select(F.col("path").alias("node"), F.lit(0).alias("depth"))
+    ends = links.select(F.col("dst").alias("node")).distinct().checkpoint()
+    depth = 1
+    while not ends.isEmpty():
+        reached = reached.unionByName(ends.select("node", F.lit(depth).alias("depth")))
+        ends = links.join(ends, links["src"] == ends["node"], "left_semi").select(F.col("dst").alias("node")).distinct().checkpoint()
+        depth += 1
     links.unpersist()
-    return (threads.join(depth, threads["path"] == depth["node"])
-            .groupBy("thread_id").agg(F.max("depth").cast("int").alias("max_depth")))
+    return (threads.join(reached, threads["path"] == reached["node"])
+            .groupBy("thread_id").agg(F.max("depth").alias("max_depth")))

@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 import random
 
@@ -169,3 +170,13 @@ def test_hop_distances(spark):
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
     got = {r.address: r.hops for r in G.hop_distance_from_address(df, "A@X").collect()}
     assert got == {"a@x": 0, "b@x": 1, "c@x": 2, "e@x": 3}
+
+
+def test_response_chains_take_the_longest_way(spark):
+    """1 -> 2 -> 3 -> 4 beside the short cut 1 -> 4; 5 -> 6 at one time; 7 alone with its later answer 8."""
+    hours = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8}
+    links = [(1, 2), (2, 3), (3, 4), (1, 4), (1, 4), (5, 6), (7, 8), (8, 7)]
+    pairs = spark.createDataFrame([(str(a), str(b), dt.datetime(2001, 1, 1, hours[a]), dt.datetime(2001, 1, 1, hours[b])) for a, b in links],
+                                  "initial_path string, response_path string, initial_sent_at timestamp, response_sent_at timestamp")
+    threads = spark.createDataFrame([(str(n), t) for n, t in zip(hours, "aaaabbcc")], "path string, thread_id string")
+    assert {r.thread_id: r.max_depth for r in G.response_chains(pairs, threads).collect()} == {"a": 3, "b": 0, "c": 1}
