@@ -9,6 +9,7 @@ up, which is several times faster than encoding every text from scratch.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 
 import numpy as np
@@ -26,6 +27,12 @@ def tokenizer_spec(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
         return f.read()
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word is letters alone, also once the tokenizer has normalised
+    it, which makes a letter and a mark of some letters, such as U+0130."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts word by word. After ``KEPT_WORDS`` distinct words the
     memory of words starts anew, so it stays bounded."""
@@ -48,10 +55,12 @@ class WordEncoder:
         return len(self.starts) - 1
 
     def _codes(self, words: list[str]):
-        """(position, ids) of each word. Words of letters alone are encoded
-        many at a time: each ends with the only id marked as a word's end."""
-        plain = [i for i, word in enumerate(words) if word.isalpha()]
-        rest = [i for i, word in enumerate(words) if not word.isalpha()]
+        """(position, ids) of each word. Words that stay letters alone are
+        encoded many at a time: each ends with the only id marked as a word's
+        end."""
+        alone = [stays_letters(word) for word in words]
+        plain = [i for i, letters in enumerate(alone) if letters]
+        rest = [i for i, letters in enumerate(alone) if not letters]
         lines = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
         texts = [" ".join([words[i] for i in line]) for line in lines]
         for line, code in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):

@@ -19,7 +19,7 @@ from missive.llm.mixing import mix
 from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.statistics import statistics
-from missive.llm.token_ids import tokenizer_spec
+from missive.llm.token_ids import WordEncoder, tokenizer_spec
 from missive.llm.wavelet import WaveletMatrix, read_documents, write_token_shards
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,6 +70,13 @@ def test_token_shards_hold_every_id_in_order(spark, docs, rows, path):
     assert known == sorted(known)
 
 
+def test_letters_that_normalising_splits_keep_their_ids():
+    words = ["in", "\u0130stanbul", "\u09dc", "\u0958a", "\ufb2a", "stra\u00dfe", "end"]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ids, _ = WordEncoder(tokenizer_spec()).encode(data, np.array([0, len(data)]), 1)
+    assert ids.tolist() == ids_of(" ".join(words), 1).tolist()
+
+
 @pytest.mark.parametrize("top", [3, 49_000, 70_000])
 def test_wavelet_matrix_finds_tokens(top):
     ids = np.random.default_rng(top).integers(0, top, 2000).astype(np.uint32)
