@@ -16,8 +16,11 @@ they lie:
 3. Each chunk cuts the reported spans from its documents.
 
 A chunk sends each hash, and each run shared by several of its documents,
-once, so a passage that a third of the corpus repeats reaches a bucket at most
-once for each chunk. Whole copies are found by digest and need no runs.
+once. At the edges of a passage that many documents share, runs differ by what
+surrounds it, yet have one hash. A hash with over ``CROWD`` runs therefore has
+no suffix array: its windows are dealt out by hashes of their own, each at most
+once for a stretch of a chunk's first document with it, and the smallest doc_id
+of each is found there. Whole copies are found by digest and need no runs.
 
 Null texts are empty. Documents without a doc_id count as the last ones; rows
 with one doc_id are one document and keep what they share. An empty table
@@ -41,13 +44,15 @@ GRAM = 24
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
 BLOCK_RUNS = 4_000
+CROWD = 1_000
 LAST = 2**63 - 1
 
 CHUNKS = "chunk long, body binary, n_bytes long, ids array<long>, digests array<binary>"
-QUESTIONS = "bucket long, chunk long, keys binary"
-ANSWERS = "chunk long, bucket long, known binary"
+QUESTIONS = "bucket long, chunk long, keys binary, more binary"
+ANSWERS = "chunk long, bucket long, known binary, crowded binary"
 RUNS = "bucket long, chunk long, keys binary, bytes binary, sizes binary, ids binary, starts binary, ends binary"
 SPANS = "chunk long, starts binary, ends binary"
+_OTHER_BYTES = np.random.Generator(np.random.PCG64(11)).permutation(256).astype(np.uint8)
 
 
 def ragged(counts: np.ndarray) -> np.ndarray:
@@ -173,6 +178,14 @@ def _short(keys: np.ndarray) -> bytes:
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
+def _long(column: pa.ChunkedArray) -> np.ndarray:
+    """The keys that ``_short`` made the column's values of, without their upper bytes."""
+    parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6) for k in column]
+    keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    np.concatenate(parts, out=keys[:, :6])
+    return keys.view("<u8").ravel()
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(LAST).to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -209,27 +222,60 @@ def _slices(buckets: np.ndarray):
     return zip(buckets[first].tolist(), first.tolist(), np.append(first[1:], len(buckets)).tolist())
 
 
+def _more(counts: np.ndarray) -> bytes:
+    """(place, runs besides the first) of the keys with several runs."""
+    several = np.flatnonzero(counts > 1)
+    return np.column_stack([several, counts[several] - 1]).astype(np.int32).tobytes()
+
+
 def _ask(buckets: int, length: int):
     def ask(batches):
         for batch in batches:
             for chunk, body in zip(batch.column("chunk").to_pylist(), batch.column("body")):
-                keys = np.unique(window_runs(*column_bytes(_open(body.as_buffer()).column("text")), length)[0])
-                yield _table([(b, chunk, _short(keys[i:j])) for b, i, j in _slices(bucket_of(keys, buckets))], QUESTIONS)
+                keys, counts = np.unique(window_runs(*column_bytes(_open(body.as_buffer()).column("text")), length)[0], return_counts=True)
+                yield _table([(b, chunk, _short(keys[i:j]), _more(counts[i:j])) for b, i, j in _slices(bucket_of(keys, buckets))], QUESTIONS)
     return ask
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """For each chunk, which of its keys another chunk has."""
-    parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6) for k in asked.column("keys")]
-    sizes = [len(p) for p in parts]
-    keys = np.zeros((sum(sizes), 8), np.uint8)
-    np.concatenate(parts, out=keys[:, :6])
-    _, which, counts = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
-    known = np.split(counts[which] > 1, np.cumsum(sizes)[:-1])
-    rows = zip(asked.column("chunk").to_pylist(), asked.column("bucket").to_pylist(), (np.packbits(k).tobytes() for k in known))
+    """For each chunk, which of its keys another chunk has, and which have
+    over ``CROWD`` runs in all chunks together."""
+    sizes = [len(k.as_buffer()) // 6 for k in asked.column("keys")]
+    ends = np.cumsum(sizes)
+    _, which, counts = np.unique(_long(asked.column("keys")), return_inverse=True, return_counts=True)
+    runs = counts.copy()
+    for first, more in zip((ends - sizes).tolist(), asked.column("more")):
+        place, n = np.frombuffer(more.as_buffer(), np.int32).reshape(-1, 2).T
+        runs[which[first + place]] += n  # a chunk has each key once
+    known, crowded = (np.split(kind[which], ends[:-1]) for kind in (counts > 1, runs > CROWD))
+    rows = zip(asked.column("chunk").to_pylist(), asked.column("bucket").to_pylist(), (np.packbits(k).tobytes() for k in known),
+               (np.packbits(c).tobytes() if c.any() else None for c in crowded))
     return pa.Table.from_batches([_table(list(rows), ANSWERS)])
 
 
+def _send_windows(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, chunk: int, buckets: int, length: int) -> pa.RecordBatch:
+    """Windows by hashes of their own. Those that a smaller doc_id of the
+    chunk has too are spans to cut already."""
+    keys, others = (span_hashes(prefix_sums(d), starts, starts + length) for d in (data, _OTHER_BYTES[data]))
+    order = np.lexsort((starts, ids, keys))
+    keys, others, starts, ids = keys[order], others[order], starts[order], ids[order]
+    first = np.diff(keys, prepend=~keys[:1]) != 0
+    later = ids > ids[first][np.cumsum(first) - 1]
+    edges = np.zeros(len(data) + 2, np.int32)
+    np.add.at(edges, starts[later] + 1, 1)
+    np.add.at(edges, starts[later] + length + 1, -1)
+    begin, end = np.flatnonzero(np.diff(np.cumsum(edges) > 0)).reshape(-1, 2).T
+    rows = [(chunk % buckets, chunk, None, None, None, None, begin.astype(np.int32).tobytes(), end.astype(np.int32).tobytes())]
+    keys, others, starts, ids, first = keys[~later], others[~later], starts[~later], ids[~later], first[~later]
+    # Places of one window that touch are cut together or not at all.
+    first = np.flatnonzero(first | (np.diff(starts, prepend=0) > length))
+    ends = starts[np.append(first[1:], len(starts)) - 1] + length
+    keys, others, starts, ids = keys[first], others[first], starts[first], ids[first]
+    rows += [(b, chunk, _short(keys[i:j]), _short(others[i:j]), None, ids[i:j].tobytes(), starts[i:j].astype(np.int32).tobytes(),
+              ends[i:j].astype(np.int32).tobytes()) for b, i, j in _slices(bucket_of(keys, buckets))]
+    return _table(rows, RUNS)
+
+
 def _send_runs(buckets: int, length: int):
     width = 2 * length - GRAM
 
@@ -243,10 +289,12 @@ def _send_runs(buckets: int, length: int):
                 text = np.searchsorted(bounds, starts, "right") - 1
                 ids = _ids(rows.column("doc_id"))[text]
                 distinct, which = np.unique(keys, return_inverse=True)
-                known = {a["bucket"]: a["known"] for a in answers or []}
-                repeated = np.concatenate([np.zeros(0, bool)] + [
-                    np.unpackbits(np.frombuffer(known[b], np.uint8), count=j - i).view(bool)
-                    for b, i, j in _slices(bucket_of(distinct, buckets))])
+                answers = {a["bucket"]: a for a in answers or []}
+                repeated, crowded = np.zeros((2, len(distinct)), bool)
+                for b, i, j in _slices(bucket_of(distinct, buckets)):
+                    for found, bits in ((repeated, answers[b]["known"]), (crowded, answers[b]["crowded"])):
+                        if bits:
+                            found[i:j] = np.unpackbits(np.frombuffer(bits, np.uint8), count=j - i)
                 if len(keys):
                     order = np.argsort(which, kind="stable")
                     first = np.flatnonzero(np.diff(which[order], prepend=-1))
@@ -254,6 +302,11 @@ def _send_runs(buckets: int, length: int):
                 keep = repeated[which]
                 if copies:
                     keep &= ~np.isin(text, copies)
+                many = keep & crowded[which]
+                if many.any():
+                    yield _send_windows(data, np.repeat(starts[many], sizes[many]) + ragged(sizes[many]), np.repeat(ids[many], sizes[many]),
+                                        chunk, buckets, length)
+                    keep &= ~many
                 keys, starts, sizes, ids = keys[keep], starts[keep], sizes[keep] + length - 1, ids[keep]
                 if not len(keys):
                     continue
@@ -283,9 +336,28 @@ def _find_spans(length: int):
     def joined(column, kind):
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
 
+    def by_chunk(sent, found):
+        found = found[np.argsort(found[:, 0], kind="stable")]
+        chunks = sent.column("chunk").to_pylist()
+        return [(chunks[i], found[a:b, 1].astype(np.int32).tobytes(), found[a:b, 2].astype(np.int32).tobytes())
+                for i, a, b in _slices(found[:, 0])]
+
+    def later_windows(sent):
+        keys, others = _long(sent.column("keys")), _long(sent.column("bytes"))
+        ids, starts, ends = (joined(sent.column(c), kind) for c, kind in (("ids", np.int64), ("starts", np.int32), ("ends", np.int32)))
+        held = np.repeat(np.arange(sent.num_rows), [len(x.as_buffer()) // 8 for x in sent.column("ids")])
+        order = np.lexsort((ids, others, keys))
+        first = np.logical_or(*(np.diff(k[order], prepend=~k[order[:1]]) != 0 for k in (keys, others)))
+        hit = order[ids[order] > ids[order][first][np.cumsum(first) - 1]]
+        return by_chunk(sent, np.column_stack([held[hit], starts[hit], ends[hit]]))
+
     def find(sent: pa.Table) -> pa.Table:
-        whole = sent.filter(pa.compute.is_valid(sent.column("ends")))
+        whole = sent.filter(pa.compute.is_null(sent.column("keys")))
         spans = list(zip(*(whole.column(c).to_pylist() for c in ("chunk", "starts", "ends"))))
+        sent = sent.filter(pa.compute.is_valid(sent.column("keys")))
+        windows = sent.filter(pa.compute.is_valid(sent.column("ends")))
+        if windows.num_rows:
+            spans += later_windows(windows)
         sent = sent.filter(pa.compute.is_null(sent.column("ends")))
         if sent.num_rows:
             keys = joined(sent.column("keys"), np.uint32)  # enough to keep equal windows together
@@ -305,11 +377,7 @@ def _find_spans(length: int):
                 begin = starts[at][row[hit]] + offset[hit]
                 found.append(np.column_stack([held[at][row[hit]], begin, begin + cover[hit]]))
                 first = last
-            found = np.concatenate(found)
-            found = found[np.argsort(found[:, 0], kind="stable")]
-            chunks = sent.column("chunk").to_pylist()
-            spans += [(chunks[i], found[a:b, 1].astype(np.int32).tobytes(), found[a:b, 2].astype(np.int32).tobytes())
-                      for i, a, b in _slices(found[:, 0])]
+            spans += by_chunk(sent, np.concatenate(found))
         return pa.Table.from_batches([_table(spans, SPANS)])
     return find
 
@@ -365,7 +433,7 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 50, as_text: bool =
     bodies = chunks.select("chunk", "body")
     asked = bodies.mapInArrow(_ask(buckets, length), QUESTIONS)
     answers = (asked.groupBy("bucket").applyInArrow(_answer, ANSWERS).groupBy("chunk")
-               .agg(F.collect_list(F.struct("bucket", "known")).alias("answers")))
+               .agg(F.collect_list(F.struct("bucket", "known", "crowded")).alias("answers")))
     copies.write.parquet(f"{path}/copies")
     copies = spark.read.parquet(f"{path}/copies")
     spans = (bodies.join(answers, "chunk").join(copies, "chunk", "left").mapInArrow(_send_runs(buckets, length), RUNS)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from missive.llm import language, quality_classifier, quality_rules, repeats, simhash
@@ -103,9 +104,9 @@ def test_packing_places_each_id_once(docs, rows):
         assert sum(r.length for r in placed) <= 512 and len(placed) <= 6 and sum(r.loss_tokens for r in placed) <= 400
 
 
-def test_repeated_passages_match_brute_force(docs, rows, path, monkeypatch):
+def left_of(texts_):
+    """What is left of (doc_id, bytes) without repeats, by brute force."""
     last = 2**63 - 1
-    texts_ = [(last if i is None else i, (t or "").encode()) for i, t, _ in rows]
     first = {}
     for i, b in texts_:
         for p in range(len(b) - 49):
@@ -118,11 +119,36 @@ def test_repeated_passages_match_brute_force(docs, rows, path, monkeypatch):
                 gone[p:p + 50] = True
         kept = bytes(np.frombuffer(b, np.uint8)[~gone[:-1]])
         want[(None if i == last else i, int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), hashlib.sha256(kept).digest())] += 1
+    return want
+
+
+def test_repeated_passages_match_brute_force(docs, rows, path):
+    want = left_of([(2**63 - 1 if i is None else i, (t or "").encode()) for i, t, _ in rows])
     got = repeats.remove_repeats(docs, path)
     assert got.columns == [c for c in docs.columns if c != "kept"] + ["n_bytes", "n_removed", "n_spans", "kept"]
     assert Counter((r.doc_id, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in got.collect()) == want
 
 
+def test_a_passage_that_many_documents_share_crowds_no_key(spark, path):
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, heads = some(130), [some(40) for _ in range(30)]
+    made = [(i, some(20) + rng.choice(heads) + passage + some(rng.randint(0, 40)) + "-" * (i % 3 * 60)) for i in range(1500)]
+    got = repeats.remove_repeats(spark.createDataFrame(made, "doc_id long, text string").repartition(3), path)
+    assert Counter((r.doc_id, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in got.collect()) == left_of(
+        [(i, t.encode()) for i, t in made])
+
+    sink = pa.BufferOutputStream()
+    rows = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in made], "text": [t for _, t in made]})
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_batch(rows)
+    chunk = {"chunk": [0], "body": [sink.getvalue().to_pybytes()]}
+    answers = repeats._answer(pa.Table.from_batches(repeats._ask(1, 50)([pa.RecordBatch.from_pydict(chunk)]))).to_pylist()
+    sent = repeats._send_runs(1, 50)([pa.RecordBatch.from_pydict({**chunk, "copies": [None], "answers": [answers]})])
+    runs = Counter(k for batch in sent for r in batch.to_pylist() if r["sizes"] for k in np.frombuffer(r["keys"], np.uint32).tolist())
+    assert max(runs.values(), default=0) <= 1000
+
+
 def test_maximal_repeats_list_all_occurrences():
     runs = np.array([list(b"xabcdefgh-"), list(b"yabcdefgh+"), list(b"zabcdef---")], np.uint8)
     row, offset, found = repeats.maximal_repeats(runs, np.array([10, 10, 10]), 5)
