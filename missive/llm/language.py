@@ -4,7 +4,8 @@ Each language has a probability for every piece of a fixed public vocabulary.
 A word can be cut into pieces in many ways; its probability sums over all of
 them with a forward pass, and a text's is the product over its words. The
 pieces' probabilities are learnt by expectation maximisation from at most
-``SAMPLE`` labelled documents, those with the smallest hashes of their ids.
+``SAMPLE`` labelled documents of each language, those with the smallest hashes
+of their ids, so that rare languages are learnt too.
 
 Only letters count, in lower case. Runs of over ``LONGEST`` letters are scored
 in parts of that length. A null text, or one without a letter, is ``und`` with
@@ -20,7 +21,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from missive.llm.quality_classifier import fold
@@ -120,7 +121,8 @@ class PieceModel:
             for run in letter_runs(word):
                 by_length[len(run)].append((i, run))
         for found in by_length.values():
-            for part in (found[i:i + 5000] for i in range(0, len(found), 5000)):
+            step = max(1, 20_000 // max(1, len(self.languages)))
+            for part in (found[i:i + step] for i in range(0, len(found), step)):
                 at, runs = zip(*part)
                 total, _ = self.forward(self.lattice(list(runs)))
                 np.add.at(scores, list(at), np.column_stack([np.log(np.maximum(total[:, -1], 1e-300)), [len(r) for r in runs]]))
@@ -150,7 +152,8 @@ class PieceModel:
 def learn(docs: DataFrame, pieces_: list[str]) -> PieceModel:
     """Learn from the labelled ``docs`` (doc_id, text, lang) outside fold 2 of 4."""
     known = docs.select("doc_id", "text", "lang").dropna().filter(fold("doc_id", 4) != 2)
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
 
     def words(batches):
         for part, data, bounds in pieces(batches):
@@ -161,20 +164,24 @@ def learn(docs: DataFrame, pieces_: list[str]) -> PieceModel:
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in count], pa.string()), pa.array([k[1] for k in count], pa.string()),
                                               pa.array(count.values(), pa.int64())], ["lang", "run", "n"])
 
-    counts = (known.join(F.broadcast(chosen), "doc_id").select("text", "lang").mapInArrow(words, "lang string, run string, n long")
-              .groupBy("run").pivot("lang").agg(F.sum("n")).toPandas())
-    languages = sorted(c for c in counts.columns if c != "run")
-    uses = counts[languages].fillna(0).to_numpy(float)
-    model = PieceModel(pieces_, languages, np.full((len(pieces_) + 1, len(languages)), 1 / (len(pieces_) + 1)))
-    sizes = counts["run"].str.len().to_numpy()
-    for _ in range(ROUNDS if len(counts) else 0):
-        total = np.zeros_like(model.chances)
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            for part in np.split(at, range(5000, len(at), 5000)):
-                total += model.expected(counts["run"].iloc[part].tolist(), uses[part])
-        model.chances = np.maximum(total / np.maximum(total.sum(axis=0), 1), UNKNOWN)
-    return model
+    counts = (known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang")
+              .mapInArrow(words, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas())
+    languages = sorted(counts["lang"].unique())
+    even = np.full((len(pieces_) + 1, 1), 1 / (len(pieces_) + 1))
+    model, learnt = PieceModel(pieces_, ["one at a time"], even), [even[:, :0]]
+    for lang in languages:
+        own = counts[counts["lang"] == lang]
+        uses, sizes = own[["n"]].to_numpy(float), own["run"].str.len().to_numpy()
+        model.chances = even
+        for _ in range(ROUNDS):
+            total = np.zeros_like(even)
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                for part in np.split(at, range(5000, len(at), 5000)):
+                    total += model.expected(own["run"].iloc[part].tolist(), uses[part])
+            model.chances = np.maximum(total / np.maximum(total.sum(axis=0), 1), UNKNOWN)
+        learnt.append(model.chances)
+    return PieceModel(pieces_, languages, np.hstack(learnt))
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from missive.llm import language, quality_classifier, quality_rules, repeats, simhash
 from missive.llm.conversations import maximal_conversations
@@ -219,6 +220,14 @@ def test_language_of_odd_texts(spark):
     assert got == {**{i: lang for i, _, lang in made}, 100: "und", 101: "und", 102: "en"}
 
 
+def test_a_rare_language_is_learnt(spark):
+    ids = [r.id for r in spark.range(3000).orderBy(F.xxhash64("id").desc()).collect()]
+    made = [(i, "le chat et le chien " if k < 20 else "the cat and the dog ", "fr" if k < 20 else "en") for k, i in enumerate(ids)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.learn(docs, language.vocabulary())).collect()}
+    assert got == {i: lang for i, _, lang in made}
+
+
 def test_mix_reaches_its_targets(spark, docs, rows):
     big = spark.createDataFrame([(i, "w " * (i % 17), f"s{i % 5}") for i in range(3000)], "doc_id long, text string, source string")
     taken = {}
