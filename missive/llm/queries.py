@@ -17,6 +17,7 @@ from missive.llm.mixing import mix
 from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.repeats import remove_repeats
+from missive.llm.sharding import text_bytes, write_shards
 from missive.llm.simhash import edit_likeness
 from missive.llm.statistics import statistics
 from missive.llm.token_ids import tokenizer_spec
@@ -104,3 +105,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify(docs, language.learn(docs, language.vocabulary()))
     held_out = F.coalesce(quality_classifier.fold("doc_id", 4) == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def corpus_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Write all documents as shards of nearly equal size and list what lies where."""
+    written = write_shards(table(spark, folder, "documents"), new_path(spark, "shards"), shards)
+    return written.select("doc_id", text_bytes(F.col("text")).alias("size"),
+                          F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
