@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from missive.llm.text import column_bytes, gram_hashes, pieces, prefix_sums, span_hashes
+from missive.llm.text import column_bytes, gram_hashes, mix, pieces, prefix_sums, span_hashes
 
 GRAM = 24
 CHUNK_BYTES = 2 << 20
@@ -88,7 +88,7 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     parts = -(-sizes // span)
     place = ragged(parts)
     starts, sizes = np.repeat(starts, parts) + place * span, np.minimum(np.repeat(sizes, parts) - place * span, span)
-    return low[starts], starts, sizes
+    return mix(low[starts]), starts, sizes  # minima are mostly small; mixed, they spread evenly
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -436,7 +436,7 @@ def remove_repeats(docs: DataFrame, path: str, length: int = 50, as_text: bool =
                .agg(F.collect_list(F.struct("bucket", "known", "crowded")).alias("answers")))
     copies.write.parquet(f"{path}/copies")
     copies = spark.read.parquet(f"{path}/copies")
-    spans = (bodies.join(answers, "chunk").join(copies, "chunk", "left").mapInArrow(_send_runs(buckets, length), RUNS)
+    spans = (bodies.join(answers, "chunk", "left").join(copies, "chunk", "left").mapInArrow(_send_runs(buckets, length), RUNS)
              .groupBy("bucket").applyInArrow(_find_spans(length), SPANS)
              .groupBy("chunk").agg(F.collect_list(F.struct("starts", "ends")).alias("spans")))
     return (bodies.join(spans, "chunk", "left").join(copies, "chunk", "left")
