@@ -209,17 +209,21 @@ def approx_distinct_correspondents(edges: DataFrame, rsd: float = 0.01) -> DataF
     return edges.groupBy("sender").agg(F.approx_count_distinct("recipient", rsd).alias("n_recipients_est"))
 
 
-def approx_top_recipients(edges: DataFrame, k: int = 20) -> DataFrame:
-    """The heaviest receivers of edges with their counts.
+def approx_top_recipients(edges: DataFrame, k: int = 20, share: float = 0.01) -> DataFrame:
+    """Everyone who receives more than ``share`` of all edges, filled up to
+    ``k`` rows with the next heaviest, with their counts.
 
-    The per-recipient counts are combined map-side, and the top k are
-    taken with a per-task top-k, so heavy hitters never form a hot
-    partition; the counts are exact, which lies inside any error bound.
+    Fewer than ``1 / share`` recipients can exceed the share, so a per-task
+    top-k of that length finds them all. The per-recipient counts are
+    combined map-side and exact, which lies inside any error bound.
     """
     counts = edges.groupBy("recipient").agg(F.count(F.lit(1)).alias("n_edges_est"))
-    top = counts.orderBy(F.desc("n_edges_est"), F.asc("recipient")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("n_edges_est"), F.asc("recipient"))).cast("int")
-    return top.select(rank.alias("rank"), "recipient", "n_edges_est")
+    order = [F.desc("n_edges_est"), F.asc("recipient")]
+    top = counts.orderBy(*order).limit(max(k, int(1 / share)))
+    total = edges.agg(F.count(F.lit(1)).alias("total"))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).join(F.broadcast(total))
+    return (ranked.filter((F.col("rank") <= k) | (F.col("n_edges_est") > share * F.col("total")))
+            .select("rank", "recipient", "n_edges_est"))
 
 
 def mailing_lists(messages: DataFrame, min_size: int = 20, min_messages: int = 2) -> DataFrame:

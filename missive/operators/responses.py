@@ -12,18 +12,20 @@ response time is the absolute difference, so a reply stamped before its
 original still counts. Edges without subject or send time never pair.
 
 Plan. Containment is not an equality, so it cannot be a join key by
-itself. The join is therefore done in two steps:
-
-* distinct (sender, recipient, subject) groups are matched against the
-  reversed direction's groups with the containment test as a residual
-  condition; this bounds the quadratic work of a busy pair of people by
-  the number of *distinct subjects* they use, not by their message count;
+itself. Distinct (sender, recipient, subject) groups are matched first:
+
+* two people with few subjects compare them all, a residual condition of
+  the join on the pair;
+* for a pair with many subjects that would be quadratic. There a reply's
+  subject is cut into all its substrings of the lengths that the original
+  subjects have, and joined on (sender, recipient, substring hash), which
+  finds little but true matches and spreads the pair over many tasks;
 * matched subject pairs are expanded back to edges with two equi-joins,
   which produce only true output rows (plus the equal-subject rows that
   rule 3 removes).
 
-Both joins are sort-merge equi-joins on the participant key, which adaptive
-execution splits when one pair of people is hot.
+The joins are sort-merge equi-joins, which adaptive execution splits when
+one pair of people is hot.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MANY_SUBJECTS = 200  # more distinct subjects from one person to another are matched by hashes
+
 PAIR_COLUMNS = ["initial_path", "response_path", "subject", "sender", "recipient",
                 "response_subject", "initial_sent_at", "response_sent_at", "response_seconds"]
 
@@ -40,16 +44,24 @@ def matchable_edges(edges: DataFrame) -> DataFrame:
             .select("path", "sent_at", "subject", "sender", "recipient"))
 
 
-def matching_subjects(initials: DataFrame, responses: DataFrame) -> DataFrame:
+def matching_subjects(initials: DataFrame, responses: DataFrame, many: int = MANY_SUBJECTS) -> DataFrame:
     """(sender, recipient, subject, response_subject) where a reply in the
     reversed direction has a subject containing the original's."""
-    i = initials.select("sender", "recipient", "subject").distinct().alias("i")
-    r = responses.select("sender", "recipient", "subject").distinct().alias("r")
-    cond = ((F.col("r.sender") == F.col("i.recipient")) & (F.col("r.recipient") == F.col("i.sender"))
-            & F.col("r.subject").contains(F.col("i.subject")))
-    return i.join(r, cond, "inner").select(
-        F.col("i.sender").alias("sender"), F.col("i.recipient").alias("recipient"),
-        F.col("i.subject").alias("subject"), F.col("r.subject").alias("response_subject"))
+    pair = ["sender", "recipient"]
+    originals = initials.select(*pair, "subject").distinct()
+    replies = responses.select(F.col("recipient").alias("sender"), F.col("sender").alias("recipient"),
+                               F.col("subject").alias("response_subject")).distinct()
+    contained = F.col("response_subject").contains(F.col("subject"))
+    busy = (originals.groupBy(*pair).agg(F.count("*").alias("n"), F.collect_set(F.length("subject")).alias("lengths"))
+            .filter(F.col("n") > many).select(*pair, "lengths"))
+    few = originals.join(busy, pair, "left_anti").join(replies, pair).filter(contained)
+    substrings = F.expr("""flatten(transform(filter(lengths, n -> n <= length(response_subject)), n ->
+        transform(sequence(1, length(response_subject) - n + 1), at -> xxhash64(substring(response_subject, at, n)))))""")
+    cut = replies.join(busy, pair).select(*pair, "response_subject", F.explode(F.array_distinct(substrings)).alias("hash"))
+    hashed = originals.join(busy, pair, "left_semi").withColumn("hash", F.xxhash64("subject"))
+    found = hashed.join(cut, [*pair, "hash"]).filter(contained)
+    columns = [*pair, "subject", "response_subject"]
+    return few.select(columns).unionByName(found.select(columns))
 
 
 def reply_pairs_between(initials: DataFrame, responses: DataFrame) -> DataFrame:

@@ -16,12 +16,16 @@ from missive.operators import activity as ACT
 from missive.operators import address_book as AB
 from missive.operators import edges as E
 from missive.operators import graph as G
+from missive.operators import groups as GR
+from missive.operators import header_table as HT
 from missive.operators import labels as L
 from missive.operators import learning as LRN
 from missive.operators import prediction as P
 from missive.operators import quotes as QT
 from missive.operators import search as SRC
 from missive.operators import similarity as SIM
+from missive.operators import sketches as SK
+from missive.operators import timejoins as TJ
 from missive.operators import responses as R
 from missive.operators import traffic as T
 from missive.operators.ingest import message_files
@@ -30,6 +34,7 @@ from missive.plans.archive import Archive
 from missive.session import scratch_dir
 from missive.sources import archive as S
 from missive.streaming import jobs as SJ
+from missive.streaming import unanswered as SU
 
 
 def _a(spark: SparkSession, folder: str) -> Archive:
@@ -88,6 +93,15 @@ def recover_quoted_messages(spark, folder):
     return QT.recover_quoted_messages(_a(spark, folder).mail_files())
 
 
+def message_headers(spark, folder):
+    """Every header of every message, by name."""
+    return HT.message_headers(_a(spark, folder).mail_files())
+
+
+def headers_per_folder(spark, folder):
+    return HT.headers_per_folder(message_headers(spark, folder))
+
+
 # --- direct and broadcast mail ---------------------------------------------
 
 def direct_messages(spark, folder):
@@ -188,6 +202,19 @@ def sender_volume_histogram(spark, folder, buckets: int = 20):
     return ACT.sender_volume_histogram(_a(spark, folder).messages(), buckets)
 
 
+def rolling_active_senders(spark, folder, days: int = 30):
+    """Write a summary of each day's senders and estimate, from these alone, how
+    many people sent mail in the ``days`` days up to each day."""
+    daily = J.write_table(SK.daily_sender_sketches(_a(spark, folder).messages()), f"{scratch_dir(spark, 'sender_sketches')}/daily")
+    return SK.rolling_active_senders(daily, days)
+
+
+def overlapping_sessions(spark, folder):
+    """When two correspondents were at their mail at the same time."""
+    a = _a(spark, folder)
+    return TJ.overlapping_sessions(ACT.sender_sessions(a.messages()), a.edges())
+
+
 def mailing_lists(spark, folder):
     return ACT.mailing_lists(_a(spark, folder).messages())
 
@@ -263,6 +290,14 @@ def community_labels(spark, folder):
     return G.community_labels(_a(spark, folder).edges())
 
 
+def mutual_reach_groups(spark, folder):
+    return GR.mutual_reach_groups(_a(spark, folder).edges())
+
+
+def core_numbers(spark, folder):
+    return GR.core_numbers(_a(spark, folder).edges())
+
+
 # --- replies ----------------------------------------------------------------
 
 def reply_pairs(spark, folder):
@@ -321,6 +356,12 @@ def sender_tone_timeline(spark, folder):
     return L.sender_tone_timeline(a.messages(), a.labels())
 
 
+def recipient_last_tone(spark, folder):
+    """Each edge with the tone in which its recipient had last written."""
+    a = _a(spark, folder)
+    return TJ.recipient_last_tone(a.edges(), a.messages(), a.labels())
+
+
 def reply_rate_per_sender(spark, folder):
     a = _a(spark, folder)
     return R.reply_rate_per_sender(a.edges(), a.pairs())
@@ -490,6 +531,11 @@ def streaming_fastest_responses(spark, folder, k: int = 5):
     return SJ.streaming_fastest_responses(spark, _mail_source(folder), out, cp, k)
 
 
+def streaming_unanswered_mail(spark, folder):
+    out, cp = _stream_dirs(spark, "streaming_unanswered")
+    return SU.streaming_unanswered_mail(spark, _mail_source(folder), out, cp)
+
+
 def streaming_label_ingest(spark, folder):
     out, cp = _stream_dirs(spark, "streaming_labels")
     labels, _ = SJ.streaming_label_ingest(spark, _label_source(folder), _a(spark, folder).label_codes(), out, cp)
