@@ -9,6 +9,8 @@ raw listings and write their outputs under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from missive.operators import edges as E
 from missive.operators import graph as G
 from missive.operators import groups as GR
 from missive.operators import header_table as HT
+from missive.operators import knowledge as K
 from missive.operators import labels as L
 from missive.operators import learning as LRN
+from missive.operators import lookalikes as LK
 from missive.operators import prediction as P
+from missive.operators import pseudonyms as PS
 from missive.operators import quotes as QT
 from missive.operators import search as SRC
 from missive.operators import similarity as SIM
@@ -28,6 +33,7 @@ from missive.operators import sketches as SK
 from missive.operators import timejoins as TJ
 from missive.operators import responses as R
 from missive.operators import traffic as T
+from missive.operators import trends as TD
 from missive.operators.ingest import message_files
 from missive.plans import jobs as J
 from missive.plans.archive import Archive
@@ -102,6 +108,21 @@ def headers_per_folder(spark, folder):
     return HT.headers_per_folder(message_headers(spark, folder))
 
 
+def pseudonymised_archive(spark, folder, secret: str | None = None):
+    """Write a copy of the archive with pseudonyms instead of addresses.
+
+    Keep the ``secret`` to add mail to the copy later; without one, a new one is
+    drawn and forgotten.
+    """
+    shared = PS.pseudonymised_archive(_a(spark, folder).mail_files(), secret or secrets.token_hex(32))
+    return J.write_table(shared, f"{scratch_dir(spark, 'shareable')}/messages")
+
+
+def lookalike_addresses(spark, folder):
+    """Addresses that are one typing slip apart."""
+    return LK.lookalike_addresses(address_book(spark, folder))
+
+
 # --- direct and broadcast mail ---------------------------------------------
 
 def direct_messages(spark, folder):
@@ -215,6 +236,11 @@ def overlapping_sessions(spark, folder):
     return TJ.overlapping_sessions(ACT.sender_sessions(a.messages()), a.edges())
 
 
+def rising_words(spark, folder, k: int = 10):
+    """What people began to talk about each month."""
+    return TD.rising_words(PS.with_bodies(_a(spark, folder).mail_files()), k)
+
+
 def mailing_lists(spark, folder):
     return ACT.mailing_lists(_a(spark, folder).messages())
 
@@ -278,6 +304,16 @@ def hop_distance_from_address(spark, folder, source: str | None = None):
     return G.hop_distance_from_address(a.edges(), source)
 
 
+def who_could_know(spark, folder, source: str | None = None, start=K.START):
+    """Who could have learned by mail what ``source``, the busiest sender if not
+    given, knew at ``start``."""
+    a = _a(spark, folder)
+    source = source or G.busiest_sender_address(a.messages())
+    if source is None:
+        return spark.createDataFrame([], "address string, known_since timestamp, message_path string")
+    return K.who_could_know(a.edges(), source, start)
+
+
 def triangle_counts(spark, folder):
     return G.triangle_counts(_a(spark, folder).edges())
 
