@@ -3,19 +3,26 @@
 Chat services log a conversation again after each turn. A rolling hash of the
 turns so far finds the conversations that are a beginning of a longer one; an
 anti-join drops them, and of equal conversations the smallest conv_id stays.
-What remains is rendered as one text.
+What remains is rendered as one text; what looks like a mark in a message is
+escaped, so that nobody can forge a turn.
 
 Turns are ordered by number, then role and text, missing values first; missing
-roles and texts count as empty. Turns without a conv_id belong to no
+roles and texts count as empty. A row listed twice is two turns. Turns without a conv_id belong to no
 conversation and are left out. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN = "<|%s|>\n%s\n<|end|>\n"
+MARK = "<|"
+
+
+def unmarked(text: Column) -> Column:
+    """``text`` with ``<||`` for each ``<|``, so that it can't begin a mark."""
+    return F.replace(text, F.lit(MARK), F.lit(MARK + "|"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -33,6 +40,6 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     earlier = begun.join(whole.select("conv_id", F.col("n").alias("length")), "conv_id").filter("n < length").select("n", "low", "high").distinct()
     kept = distinct.join(earlier, ["n", "low", "high"], "left_anti").select("conv_id")
     rendered = F.transform(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))),
-                           lambda t: F.format_string(TURN, t["role"], t["text"]))
+                           lambda t: F.format_string(TURN, unmarked(t["role"]), unmarked(t["text"])))
     return (turns.join(kept, "conv_id", "left_semi").groupBy("conv_id")
             .agg(F.count("*").alias("n_turns"), F.array_join(rendered, "").alias("text")))

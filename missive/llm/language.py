@@ -16,7 +16,6 @@ that sorts first.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -29,14 +28,14 @@ from missive.llm.text import LOWER_ASCII, detach_stops, find_words, pieces, pref
 
 VOCABULARY = "piece_bpe_32k.model"
 SAMPLE = 1_000
+PARTS = 256
 ROUNDS = 2
 LONGEST = 24
-PIECE_LETTERS = 10
+PIECE_LETTERS = 16  # of the vocabulary's longest pieces
 KEPT_WORDS = 400_000
 START = "▁"
 UNKNOWN = 1e-7
 PIECE_BASE = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = re.compile(r"[^\W\d_]+")
 
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> list[str]:
@@ -49,7 +48,9 @@ def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> list[str]:
 
 
 def letter_runs(word: str) -> list[str]:
-    runs = [START + run for run in _RUNS.findall(word.lower())]
+    word = word.lower()
+    letters = word if word.isalpha() else "".join(c if c.isalpha() else " " for c in word)
+    runs = [START + run for run in letters.split()]
     return [run[i:i + LONGEST] for run in runs for i in range(0, len(run), LONGEST)]
 
 
@@ -152,8 +153,12 @@ class PieceModel:
 def learn(docs: DataFrame, pieces_: list[str]) -> PieceModel:
     """Learn from the labelled ``docs`` (doc_id, text, lang) outside fold 2 of 4."""
     known = docs.select("doc_id", "text", "lang").dropna().filter(fold("doc_id", 4) != 2)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
+    # First within many small groups, so that no task gets all of a language.
+    chosen = known.select("doc_id", "lang").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
+    chosen = chosen.select("doc_id", "lang")
 
     def words(batches):
         for part, data, bounds in pieces(batches):

@@ -8,15 +8,17 @@ near duplicates.
 Documents with equal sets are one class from the start. Each class posts
 itself under the values of its signature's coordinates. Two classes above the
 similarity agree in at least ``MATCHES`` of ``COORDINATES`` coordinates (all
-but about one in a million pairs that just reach it), so whatever class has
-fewer shared values is skipped, and each may leave out its ``MATCHES`` - 1
-most frequent values and still meet every partner under the rest.
+but about one in a billion pairs that just reach it), so a class that shares
+fewer values with others is skipped.
 
 Large groups are never compared pair by pair. First each class meets only the
 leader under each of its values, the class whose values are the most common
-ones: that is the text which the others are copies of. The links found join
-most of each group. Then classes are compared only where a value joins
-different groups. Every link is confirmed on the full sets.
+ones: that is the text which the others are copies of. Collisions with it are
+counted, and the links found join most of each group. Only classes under a value
+that joins different groups are left. A passage that very many texts contain gives
+these the same values too, and counting all their collisions would be quadratic.
+They are compared on their rarest shingles instead, which is exact. Every link is
+confirmed on the full sets.
 
 A document without words has no set and no links; its component is itself, as
 is that of a document with no near duplicate. A missing doc_id counts for
@@ -36,7 +38,7 @@ from missive.operators.graph import component_labels
 
 WORDS = 5
 COORDINATES = 32
-MATCHES = 12
+MATCHES = 8
 PERCENT = 75
 CROWD = 50
 
@@ -114,13 +116,11 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     posts = classes.select("node", "n", F.explode("signature").alias("value"))
     values = posts.groupBy("value").agg(F.count("*").alias("posts"))
     own = Window.partitionBy("node")
-    ranked = own.orderBy(F.desc("posts"), "value")
-    shared = written(posts.join(values.filter("posts > 1"), "value").withColumn("rank", F.row_number().over(ranked))
-                     .withColumn("matches", F.count("*").over(own)).withColumn("weight", F.sum("posts").over(own))
+    shared = written(posts.join(values.filter("posts > 1"), "value").withColumn("matches", F.count("*").over(own)).withColumn("weight", F.sum("posts").over(own))
                      .filter(f"matches >= {MATCHES}"), "shared")
 
-    chosen = shared.select("node").distinct().join(classes, "node").select(F.col("least").alias("doc_id"))
-    sets = written(docs.join(chosen, "doc_id", "left_semi").mapInArrow(_sets, SETS)
+    chosen = shared.select("node").distinct().join(classes, "node").select(F.col("least").alias("id")).distinct()
+    sets = written(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(_sets, SETS)
                    .join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:

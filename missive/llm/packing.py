@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from missive.llm.text import pieces
 from missive.llm.token_ids import encoder
@@ -87,9 +88,14 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 2, max_tokens: int = 4096, max_segments: int = 256,
-                   max_loss_tokens: int = 4096) -> DataFrame:
-    """Pack ``docs`` (doc_id, text); one row for each piece. All tokens of a
-    document bear loss. ``sequence_id`` is unique over all tasks."""
+                   max_loss_tokens: int = 4096, loss_tokens: str | None = None) -> DataFrame:
+    """Pack ``docs`` (doc_id, text); one row for each piece. ``sequence_id`` is
+    unique over all tasks.
+
+    The column named by ``loss_tokens`` says how many of a document's last
+    tokens bear loss, such as those of an answer; all do if it is null or larger
+    than the document, or if no column is named.
+    """
 
     def pack(batches):
         first = TaskContext.get().partitionId() << 32
@@ -107,9 +113,11 @@ def pack_documents(docs: DataFrame, spec: str, end_id: int = 2, max_tokens: int
         for part, data, bounds in pieces(batches):
             ids, ends = encoder(spec).encode(data, bounds, end_id)
             placed = []
-            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
-                placed += packer.add((doc_id, ids[a:b].copy()), b - a, b - a)
+            bearing = part.column("loss").to_pylist()
+            for doc_id, loss, a, b in zip(part.column("doc_id").to_pylist(), bearing, ends[:-1].tolist(), ends[1:].tolist()):
+                placed += packer.add((doc_id, ids[a:b].copy()), b - a, b - a if loss is None else min(max(loss, 0), b - a))
             yield rows(placed)
         yield rows(packer.finish())
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, PIECES)
+    loss = F.col(loss_tokens) if loss_tokens else F.lit(None)
+    return docs.select(F.col("doc_id").cast("long"), "text", loss.cast("long").alias("loss")).mapInArrow(pack, PIECES)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from missive.llm.text import pieces
 WAVES = 256
 BANDWIDTH = 3.0
 RIDGE = 1e-3
+PARTS = 256
 LEVELS = 2000
 THRESHOLD = 0.3
 
@@ -83,15 +85,17 @@ def fit(features: DataFrame, labels: DataFrame) -> QualityModel:
         for batch in batches:
             waves = model.waves(feature_rows(batch.column("features")))
             total += waves.T @ np.column_stack([waves, batch.column("quality").to_numpy()])
-        yield pa.RecordBatch.from_pydict({"line": pa.array(np.arange(WAVES + 1)), "terms": pa.array(list(total))})
+        part = np.full(WAVES + 1, TaskContext.get().partitionId() % PARTS)
+        yield pa.RecordBatch.from_pydict({"line": pa.array(np.arange(WAVES + 1)), "part": pa.array(part), "terms": pa.array(list(total))})
 
     def add(lines: pa.Table) -> pa.Table:
         total = lines.column("terms").combine_chunks().flatten().to_numpy().reshape(-1, WAVES + 2).sum(axis=0)
-        return pa.table({"line": lines.column("line")[:1], "terms": pa.array([total])})
+        return pa.table({"line": lines.column("line")[:1], "part": lines.column("part")[:1], "terms": pa.array([total])})
 
-    spec = "line long, terms array<double>"
+    # Summed in two steps, so that no task gets a row from every other one.
+    spec = "line long, part long, terms array<double>"
     lines = (known.filter(fold("doc_id", 5) != 4).select("features", "quality").mapInArrow(equations, spec)
-             .groupBy("line").applyInArrow(add, spec).orderBy("line").collect())
+             .groupBy("line", "part").applyInArrow(add, spec).groupBy("line").applyInArrow(add, spec).orderBy("line").collect())
     if lines:
         terms = np.array([line.terms for line in lines])
         size = max(terms[-1, -2], 1)

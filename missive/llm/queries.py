@@ -18,7 +18,7 @@ from missive.llm.near_duplicates import near_duplicates
 from missive.llm.packing import pack_documents
 from missive.llm.repeats import remove_repeats
 from missive.llm.sharding import text_bytes, write_shards
-from missive.llm.simhash import edit_likeness
+from missive.llm.simhash import edit_likeness, near_counts
 from missive.llm.statistics import statistics
 from missive.llm.token_ids import tokenizer_spec
 from missive.llm.wavelet import read_documents, write_token_shards
@@ -90,8 +90,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and how they respond to an edit."""
-    return edit_likeness(table(spark, folder, "documents"))
+    """Fingerprints of all documents, how they respond to an edit, and for every
+    fiftieth doc_id how many other documents have nearly the same one."""
+    path = new_path(spark, "fingerprints")
+    found = edit_likeness(table(spark, folder, "documents"))
+    found.write.parquet(path)
+    rows = spark.read.schema(found.schema).parquet(path)
+    return near_counts(rows, F.coalesce(F.col("doc_id") % 50 == 0, F.lit(False))).drop("low", "high")
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,21 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
             .select("query_low", "query_high", "low", "high", "bits").distinct())
 
 
+def near_counts(rows: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """``rows`` (low, high and others) with ``n_near``: for the rows that are
+    ``asked``, how many other rows are within ``radius`` bits; null for others.
+
+    Three of 128 bits differ between texts that are the same but for a few words;
+    at a shingle similarity of 0.75 it is some 14 to 22, which takes more tables.
+    """
+    queries = rows.filter(asked).select("low", "high").distinct()
+    held = rows.groupBy("low", "high").agg(F.count("*").alias("held"))
+    near = (near_fingerprints(queries, held, radius).join(held, ["low", "high"]).groupBy("query_low", "query_high")
+            .agg((F.sum("held") - 1).alias("n_near")))
+    at_query = (F.col("low") == F.col("query_low")) & (F.col("high") == F.col("query_high")) & asked
+    return rows.join(near, at_query, "left").drop("query_low", "query_high")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) in descending order of doc_id, each with the
     text of the next one; after the last comes the first.
@@ -115,7 +130,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def edit_likeness(docs: DataFrame) -> DataFrame:
     """How near each fingerprint is to that of an edited text and of the next
     document. The edit replaces the last half of the text by the beginning of
-    the next document's."""
+    the next document's. ``low`` and ``high`` are the fingerprint as numbers."""
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
     texts = with_next_text(docs).select(
@@ -134,4 +149,5 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
             .filter("not borrowed")
             .select("doc_id", "n_chars", "edited_sha256", as_text("low", "high").alias("fingerprint"),
                     as_text("edited_low", "edited_high").alias("edited_fingerprint"),
-                    likeness("edited_low", "edited_high").alias("near_edited"), likeness("next_low", "next_high").alias("near_next")))
+                    likeness("edited_low", "edited_high").alias("near_edited"), likeness("next_low", "next_high").alias("near_next"),
+                    "low", "high"))
