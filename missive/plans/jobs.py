@@ -15,7 +15,7 @@ file; the underlying tables are written in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missive.operators import labels as L
@@ -31,13 +31,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """Write a one-column text report, one line per row, in the given order.
+def write_report(rows: DataFrame, line: Column, path: str, *order) -> None:
+    """Write a text report with a ``line`` for each row, sorted by ``order``.
 
     Reports hold a handful of result rows (top-k lists, histogram
-    buckets), so they are written as one file to keep the order.
+    buckets), so they are sorted and written by one task.
     """
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    rows.repartition(1).sortWithinPartitions(*order).select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_report(spark, path: str) -> list[str]:
@@ -56,11 +56,10 @@ def direct_broadcast_report(mail_files: DataFrame, out_dir: str, k_direct: int =
     """Top recipients of direct mail and top senders of broadcasts, written out."""
     messages = write_messages(mail_files, out_dir)
     ranking = write_table(T.direct_broadcast_ranking(messages, k_direct, k_broadcast), f"{out_dir}/ranking")
-    ordered = ranking.orderBy(F.desc("kind"), "rank")
     line = F.format_string("%s #%d: %s (%d messages)", F.when(F.col("kind") == "direct_recipient",
                                                              F.lit("Top recipient of direct mail"))
                            .otherwise(F.lit("Top sender of broadcast mail")), "rank", "address", "n_messages")
-    write_report(ordered.select(line.alias("value")), f"{out_dir}/ranking_report")
+    write_report(ranking, line, f"{out_dir}/ranking_report", F.desc("kind"), "rank")
     return ranking.select("kind", "rank", "address", "n_messages")
 
 
@@ -72,7 +71,7 @@ def write_ranking_report(mail_files: DataFrame, out_dir: str, k: int = 3) -> Dat
                           .select("rank", F.col("recipient").alias("address"), "n_messages"),
                           f"{out_dir}/direct_recipient_ranking")
     line = F.format_string("%d. %s (%d direct messages)", "rank", "address", "n_messages")
-    write_report(ranking.orderBy("rank").select(line.alias("value")), f"{out_dir}/direct_recipient_report")
+    write_report(ranking, line, f"{out_dir}/direct_recipient_report", "rank")
     write_reply_report(R.reply_pairs(message_edges(messages)), out_dir)
     return ranking.orderBy("rank")
 
@@ -96,7 +95,7 @@ def fastest_responses_report(mail_files: DataFrame, out_dir: str, k: int = 5) ->
     line = F.format_string("%d. original %s (subject '%s', %s to %s) answered by %s after %d seconds",
                            "rank", "initial_path", F.coalesce("subject", F.lit("")), "sender", "recipient",
                            "response_path", "response_seconds")
-    write_report(fastest.orderBy("rank").select(line.alias("value")), f"{out_dir}/fastest_responses_report")
+    write_report(fastest, line, f"{out_dir}/fastest_responses_report", "rank")
     return fastest.select("rank", "initial_path", "response_path", "subject", "sender", "recipient",
                           "response_seconds")
 
@@ -115,10 +114,9 @@ def labeled_volume_report(mail_files: DataFrame, label_files: DataFrame, out_dir
     histogram = write_table(L.equal_width_histogram(per_sender, "n_messages", buckets), f"{out_dir}/histogram")
     check = coverage.first().asDict()
     header = per_sender.sparkSession.createDataFrame(
-        [(f"labeled messages empty? {check['is_empty']}; sender groups: {check['n_users']}",)], "value string")
-    lines = histogram.orderBy("bucket").select(
-        F.format_string("[%s - %s): %d", "lower_bound", "upper_bound", "n_users").alias("value"))
-    write_report(header.unionByName(lines), f"{out_dir}/histogram_report")
+        [(-1, f"labeled messages empty? {check['is_empty']}; sender groups: {check['n_users']}")], "bucket int, text string")
+    lines = histogram.select("bucket", F.format_string("[%s - %s): %d", "lower_bound", "upper_bound", "n_users").alias("text"))
+    write_report(header.unionByName(lines), F.col("text"), f"{out_dir}/histogram_report", "bucket")
     return histogram.orderBy("bucket"), check
 
 
