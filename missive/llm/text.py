@@ -17,7 +17,7 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)
@@ -26,11 +26,12 @@ _inverses = np.ones(1, np.uint64)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every bit."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))  # a new array; the rest is done in place
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _grow_powers(n: int) -> None:
@@ -49,7 +50,9 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which ``span_hashes`` derives the hash of any span."""
     _grow_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[:len(data)], out=sums[1:])
+    sums[1:] = _BYTE_VALUES[data]
+    sums[1:] *= _powers[:len(data)]
+    np.cumsum(sums, out=sums)
     return sums
 
 
