@@ -44,6 +44,7 @@ GRAM = 24
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
 BLOCK_RUNS = 4_000
+BLOCK_WINDOWS = 1 << 18
 CROWD = 1_000
 LAST = 2**63 - 1
 
@@ -253,15 +254,37 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_table(list(rows), ANSWERS)])
 
 
-def _send_windows(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, chunk: int, buckets: int, length: int) -> pa.RecordBatch:
-    """Windows by hashes of their own. Those that a smaller doc_id of the
-    chunk has too are spans to cut already."""
-    keys, others = (span_hashes(prefix_sums(d), starts, starts + length) for d in (data, _OTHER_BYTES[data]))
+def key_blocks(keys: np.ndarray, sizes: np.ndarray, limit: int):
+    """(first, last) of stretches of the sorted ``keys`` that end between keys
+    and whose sizes add up to ``limit`` at most, or that hold one key."""
+    edges = np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
+    total = np.append(0, np.cumsum(sizes))[edges]
+    i = 0
+    while i < len(edges) - 1:
+        j = max(int(np.searchsorted(total, total[i] + limit, "right")) - 1, i + 1)
+        yield int(edges[i]), int(edges[j])
+        i = j
+
+
+def _send_windows(data: np.ndarray, runs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray, chunk: int, buckets: int, length: int):
+    """The windows of crowded runs, by hashes of their own. Those that a smaller
+    doc_id of the chunk has too are spans to cut already. Equal windows lie in
+    runs of one key, so a block of keys at a time will do."""
+    sums = prefix_sums(data), prefix_sums(_OTHER_BYTES[data])
+    order = np.argsort(runs, kind="stable")
+    runs, starts, sizes, ids = runs[order], starts[order], sizes[order], ids[order]
+    for a, b in key_blocks(runs, sizes, BLOCK_WINDOWS):
+        at = np.repeat(starts[a:b], sizes[a:b]) + ragged(sizes[a:b])
+        yield _window_block(len(data), sums, at, np.repeat(ids[a:b], sizes[a:b]), chunk, buckets, length)
+
+
+def _window_block(n_bytes: int, sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ids: np.ndarray, chunk: int, buckets: int, length: int) -> pa.RecordBatch:
+    keys, others = (span_hashes(s, starts, starts + length) for s in sums)
     order = np.lexsort((starts, ids, keys))
     keys, others, starts, ids = keys[order], others[order], starts[order], ids[order]
     first = np.diff(keys, prepend=~keys[:1]) != 0
     later = ids > ids[first][np.cumsum(first) - 1]
-    edges = np.zeros(len(data) + 2, np.int32)
+    edges = np.zeros(n_bytes + 2, np.int32)
     np.add.at(edges, starts[later] + 1, 1)
     np.add.at(edges, starts[later] + length + 1, -1)
     begin, end = np.flatnonzero(np.diff(np.cumsum(edges) > 0)).reshape(-1, 2).T
@@ -304,8 +327,7 @@ def _send_runs(buckets: int, length: int):
                     keep &= ~np.isin(text, copies)
                 many = keep & crowded[which]
                 if many.any():
-                    yield _send_windows(data, np.repeat(starts[many], sizes[many]) + ragged(sizes[many]), np.repeat(ids[many], sizes[many]),
-                                        chunk, buckets, length)
+                    yield from _send_windows(data, keys[many], starts[many], sizes[many], ids[many], chunk, buckets, length)
                     keep &= ~many
                 keys, starts, sizes, ids = keys[keep], starts[keep], sizes[keep] + length - 1, ids[keep]
                 if not len(keys):
@@ -366,17 +388,14 @@ def _find_spans(length: int):
             sizes, ids, starts = (joined(sent.column(c), kind).astype(np.int64) for c, kind in (("sizes", np.uint8), ("ids", np.int64), ("starts", np.int32)))
             held = np.repeat(np.arange(sent.num_rows), [len(x.as_buffer()) for x in sent.column("sizes")])
             order = np.argsort(keys, kind="stable")
-            edges = np.append(np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]])), len(keys))
-            first, found = 0, []
-            while first < len(keys):  # equal windows share a key, so blocks end between keys
-                last = edges[max(np.searchsorted(edges, first + BLOCK_RUNS, "right") - 1, np.searchsorted(edges, first, "right"))]
+            found = []
+            for first, last in key_blocks(keys[order], np.ones(len(keys), np.int64), BLOCK_RUNS):  # equal windows share a key
                 at = order[first:last]
                 row, offset, repeats = maximal_repeats(runs[at], sizes[at], length)
                 cover = covered(ids[at][row], repeats)
                 hit = np.flatnonzero(cover)
                 begin = starts[at][row[hit]] + offset[hit]
                 found.append(np.column_stack([held[at][row[hit]], begin, begin + cover[hit]]))
-                first = last
             spans += by_chunk(sent, np.concatenate(found))
         return pa.Table.from_batches([_table(spans, SPANS)])
     return find
