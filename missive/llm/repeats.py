@@ -408,9 +408,11 @@ def _cut(names: list[str], length: int, as_text: bool):
                 copies, spans = (batch.column(c)[row].as_py() for c in ("copies", "spans"))
                 rows = _open(batch.column("body")[row].as_buffer())
                 data, bounds = column_bytes(rows.column("text"))
-                starts, ends = (np.bincount(np.concatenate([np.zeros(0, np.int32)] + [np.frombuffer(span[edge], np.int32) for span in spans or []]),
-                                            minlength=len(data) + 1) for edge in ("starts", "ends"))
-                gone = np.cumsum(starts - ends)[:-1] > 0
+                edges = np.zeros(len(data) + 1, np.int32)
+                for span in spans or []:
+                    np.add.at(edges, np.frombuffer(span["starts"], np.int32), 1)
+                    np.add.at(edges, np.frombuffer(span["ends"], np.int32), -1)
+                gone = np.cumsum(edges, out=edges)[:-1] > 0
                 for i in copies or []:
                     if bounds[i + 1] - bounds[i] >= length:
                         gone[bounds[i]:bounds[i + 1]] = True
@@ -418,10 +420,10 @@ def _cut(names: list[str], length: int, as_text: bool):
                 opens[1:] &= ~gone[:-1]
                 heads = bounds[:-1][np.diff(bounds) > 0]
                 opens[heads] = gone[heads]
-                removed, kept = np.append(0, np.cumsum(gone)), data[~gone].tobytes()
-                n_spans = np.append(0, np.cumsum(opens))
-                ends = bounds - removed[bounds]
-                result = {"n_bytes": np.diff(bounds), "n_removed": np.diff(removed[bounds]), "n_spans": np.diff(n_spans[bounds]),
+                kept = data[~gone].tobytes()
+                removed, n_spans = (np.append(0, np.cumsum(marks, dtype=np.int32, out=edges[:-1]))[bounds].astype(np.int64) for marks in (gone, opens))
+                ends = bounds - removed
+                result = {"n_bytes": np.diff(bounds), "n_removed": np.diff(removed), "n_spans": np.diff(n_spans),
                           "kept": pa.array([kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())}
                 if as_text:  # a character that lost some of its bytes goes
                     result["text"] = pa.array([k.decode("utf-8", "ignore") for k in result["kept"].to_pylist()], pa.string())

@@ -61,17 +61,16 @@ class WordEncoder:
         alone = [stays_letters(word) for word in words]
         plain = [i for i, letters in enumerate(alone) if letters]
         rest = [i for i, letters in enumerate(alone) if not letters]
-        lines = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
-        texts = [" ".join([words[i] for i in line]) for line in lines]
-        for line, code in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        for line in (plain[i:i + JOINED] for i in range(0, len(plain), JOINED)):
             at, ids = iter(line), []
-            for token in code.ids:
+            for token in self.tokenizer.encode(" ".join([words[i] for i in line]), add_special_tokens=False).ids:
                 ids.append(token)
                 if token in self.word_ends:
                     yield next(at), ids
                     ids = []
-        codes = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
-        yield from ((i, code.ids) for i, code in zip(rest, codes))
+        for some in (rest[i:i + JOINED] for i in range(0, len(rest), JOINED)):
+            codes = self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
+            yield from ((i, code.ids) for i, code in zip(some, codes))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, as unsigned 32-bit
