@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missive.functions import addresses as A
-from missive.session import checkpoint_root
+from missive.session import checkpoint_root, scratch_dir
 
 CHECKPOINT_EVERY = 5
 SALTS = 16
@@ -401,7 +401,7 @@ def reply_threads(pairs: DataFrame) -> DataFrame:
                           F.greatest("initial_path", "response_path").alias("b")).distinct())
     cc = connected_components(times.select("node"), links)
     first = cc.join(times, "node").groupBy("component").agg(F.min("t").alias("first_sent_at"))
-    return (cc.join(first, "component")
+    return (join_few(cc, first, "component")
             .select(F.col("node").alias("path"), F.col("component").alias("thread_id"),
                     F.col("size").alias("thread_size"), "first_sent_at"))
 
@@ -413,19 +413,22 @@ def response_chains(pairs: DataFrame, threads: DataFrame) -> DataFrame:
     so the graph has no cycles. A round moves one link on from the messages
     that the round before reached: those at the end of some chain of that
     length. The last round that reaches a message gives its depth, so no round
-    touches messages whose depth no longer changes.
+    touches messages whose depth no longer changes. Each round is a partition of
+    one written table, so the plan stays the same however long the chains are.
     """
-    checkpoint_root(pairs.sparkSession)
+    spark = pairs.sparkSession
+    path = scratch_dir(spark, "response_chains")
     links = (pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
              .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
-    reached = threads.select(F.col("path").alias("node"), F.lit(0).alias("depth"))
-    ends = links.select(F.col("dst").alias("node")).distinct().checkpoint()
-    depth = 1
-    while not ends.isEmpty():
-        reached = reached.unionByName(ends.select("node", F.lit(depth).alias("depth")))
-        ends = links.join(ends, links["src"] == ends["node"], "left_semi").select(F.col("dst").alias("node")).distinct().checkpoint()
-        depth += 1
+    ends = links.select(F.col("dst").alias("node")).distinct()
+    for depth in count(1):
+        ends.write.parquet(f"{path}/depth={depth}")
+        ends = spark.read.schema("node string").parquet(f"{path}/depth={depth}")
+        if ends.isEmpty():
+            break
+        ends = links.join(ends, links["src"] == ends["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
     links.unpersist()
-    return (threads.join(reached, threads["path"] == reached["node"])
-            .groupBy("thread_id").agg(F.max("depth").alias("max_depth")))
+    depths = spark.read.schema("node string, depth int").parquet(path).groupBy("node").agg(F.max("depth").alias("depth"))
+    return (threads.join(depths, threads["path"] == depths["node"], "left")
+            .groupBy("thread_id").agg(F.coalesce(F.max("depth"), F.lit(0)).alias("max_depth")))
