@@ -45,7 +45,7 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.entries: dict[int, int] = {}
+        self.keys, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes and the words' numbers
         self.starts, self.lengths, self.ids = array("q"), array("q"), array("I")
 
     def _add(self, ids) -> int:
@@ -84,14 +84,18 @@ class WordEncoder:
         words = detach_stops(data, find_words(data, bounds))
         keys, sample, which = np.unique(span_hashes(prefix_sums(data), words.starts, words.ends),
                                         return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        found = np.fromiter((self.entries.get(k, -1) for k in keys), np.int64, len(keys))
-        missing = np.flatnonzero(found < 0)
+        places = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[places] == keys
+        known &= places < len(self.keys)
+        found = np.append(self.entries, -1)[places]
+        missing = np.flatnonzero(~known)
         if len(missing):
             spans = zip(words.starts[sample[missing]].tolist(), words.ends[sample[missing]].tolist())
             texts = [raw[a:b].decode("utf-8") for a, b in spans]
             for i, ids in self._codes(texts):
-                found[missing[i]] = self.entries[keys[missing[i]]] = self._add(ids)
+                found[missing[i]] = self._add(ids)
+            self.keys = np.insert(self.keys, places[missing], keys[missing])
+            self.entries = np.insert(self.entries, places[missing], found[missing])
         end = self._add([end_id])
         entry = np.insert(found[which], words.first[1:], end)
         starts, lengths = np.array(self.starts), np.array(self.lengths)[entry]
