@@ -135,11 +135,11 @@ def test_estimated_quantiles(archive, model):
     assert all(rank_is_near(seconds, r.value_seconds, math.ceil(r.q * len(seconds)), 0.001 * len(seconds)) for r in found)
 
 
-def test_audit_sample_repeats_and_keeps_its_share(archive):
+def test_audit_sample_repeats_and_keeps_its_share(archive, model):
     def draw(seed):
         return {r.path: r.folder for r in ACT.folder_audit_sample(archive.messages(), 0.2, seed).collect()}
 
     found = draw(3)
     assert found == draw(3) != draw(4)
-    sizes, drawn = (Counter(folders) for folders in ([r.folder for r in archive.messages().collect()], found.values()))
+    sizes, drawn = Counter(path.split("/")[-2] for path in model), Counter(found.values())
     assert all(abs(drawn[f] - 0.2 * n) <= 4 * math.sqrt(0.2 * n) + 1 for f, n in sizes.items())
