@@ -180,3 +180,13 @@ def test_response_chains_take_the_longest_way(spark):
                                   "initial_path string, response_path string, initial_sent_at timestamp, response_sent_at timestamp")
     threads = spark.createDataFrame([(str(n), t) for n, t in zip(hours, "aaaabbcc")], "path string, thread_id string")
     assert {r.thread_id: r.max_depth for r in G.response_chains(pairs, threads).collect()} == {"a": 3, "b": 0, "c": 1}
+
+
+def test_reply_threads_join_chains_of_answers(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2001, 1, 1, 10, i) for i in range(6)]
+    pairs = spark.createDataFrame([("b", t[1], "a", t[2]), ("a", t[2], "c", t[3]), ("x", t[0], "y", t[5])],
+                                  "initial_path string, initial_sent_at timestamp, response_path string, response_sent_at timestamp")
+    got = {r.path: (r.thread_id, r.thread_size, r.first_sent_at) for r in G.reply_threads(pairs).collect()}
+    assert got == {**{p: ("a", 3, t[1]) for p in "abc"}, **{p: ("x", 2, t[0]) for p in "xy"}}
