@@ -117,6 +117,17 @@ def test_raw_folders_are_read_whole(spark, scratch):
     assert got == {p: ("message" if p.endswith("txt") else "labels", t, len(t.encode())) for p, t in texts.items()}
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/archive/1")
+    names = [f"archive/1/{i} 100%.txt" for i in range(700)]
+    for name in names:
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as out:
+            out.write(name)
+    files = read_archive(spark, scratch)
+    assert files.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r.path, r.content) for r in files.collect()) == sorted((name, name) for name in names)
+
+
 def test_topics_hold_words_used_together(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     topics = {}
