@@ -74,6 +74,12 @@ def test_empty_subject_case_and_third_party(spark):
                                 dict(sender="a@x", to="a@x", subject="xy")])) == {("1", "2")}
 
 
+def test_only_mail_that_went_both_ways_is_matched(spark):
+    edges = spark.createDataFrame([("ana", "bo", 1), ("bo", "ana", 2), ("ana", "cy", 3), ("cy", "di", 4), ("di", "di", 5)],
+                                  "sender string, recipient string, id int")
+    assert sorted(r.id for r in R.two_way_mail(edges).collect()) == [1, 2, 5]
+
+
 def test_missing_date_or_subject_never_pairs(spark):
     assert pairs_of(spark, [dict(sender="a@x", to="b@x", subject=None),
                             dict(sender="b@x", to="a@x", subject="Re: Plan", date=None)]) == {}
