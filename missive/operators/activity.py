@@ -205,8 +205,14 @@ def sender_volume_histogram(messages: DataFrame, buckets: int = 20) -> DataFrame
 
 
 def approx_distinct_correspondents(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct recipients per sender (HyperLogLog++)."""
-    return edges.groupBy("sender").agg(F.approx_count_distinct("recipient", rsd).alias("n_recipients_est"))
+    """Estimated distinct recipients per sender (HyperLogLog++).
+
+    A sketch takes some 13 KB for each sender, however few people they wrote to.
+    Senders are dealt over the tasks first, so each has one sketch in one task.
+    """
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    written = edges.select("sender", "recipient").distinct().repartition(tasks, "sender")
+    return written.groupBy("sender").agg(F.approx_count_distinct("recipient", rsd).alias("n_recipients_est"))
 
 
 def approx_top_recipients(edges: DataFrame, k: int = 20, share: float = 0.01) -> DataFrame:

@@ -124,6 +124,14 @@ def test_estimated_counts(archive, model):
     assert all(abs(r.n_senders - len(senders[d])) <= max(5, 0.05 * len(senders[d])) for d, r in days.items())
 
 
+def test_each_sender_has_one_sketch(spark):
+    edges = spark.createDataFrame([("ana", "bo"), ("ana", "cy"), ("ana", "bo"), ("bo", "ana")], "sender string, recipient string")
+    estimates = ACT.approx_distinct_correspondents(edges)
+    assert {r.sender: r.n_recipients_est for r in estimates.collect()} == {"ana": 2, "bo": 1}
+    plan = estimates._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("partial_approx_count_distinct")]
+
+
 def test_estimated_quantiles(archive, model):
     volumes = Counter(m["sender"] for m in model.values() if m["sender"] is not None).values()
     got = {r.q: r.n_messages for r in ACT.approx_sender_volume_quantiles(archive.messages()).collect()}
