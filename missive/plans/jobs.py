@@ -27,7 +27,7 @@ from missive.operators.ingest import MESSAGE_COLUMNS, ingest_messages, quarantin
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet (replacing earlier output) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -78,10 +78,14 @@ def write_ranking_report(mail_files: DataFrame, out_dir: str, k: int = 3) -> Dat
 
 def write_reply_report(pairs: DataFrame, out_dir: str) -> DataFrame:
     """Write all reply pairs as a table and as a report of one JSON object a
-    line, which keeps any text exactly; returns the pairs read from the report."""
+    line, which keeps any text exactly; returns the pairs read from the report.
+
+    The report repeats most of its text from line to line, so it is compressed.
+    """
     columns = ["initial_path", "subject", "sender", "recipient", "response_path", "response_seconds"]
     written = write_table(pairs, f"{out_dir}/reply_pairs").select(*columns)
-    written.select(F.to_json(F.struct(*columns)).alias("value")).write.mode("overwrite").text(f"{out_dir}/reply_report")
+    (written.select(F.to_json(F.struct(*columns)).alias("value"))
+     .write.mode("overwrite").option("compression", "gzip").option("maxRecordsPerFile", 1_000_000).text(f"{out_dir}/reply_report"))
     lines = pairs.sparkSession.read.schema("value string").text(f"{out_dir}/reply_report")
     return lines.select(F.from_json("value", written.schema).alias("pair")).select("pair.*")
 
