@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missive.functions import addresses as A
-from missive.session import checkpoint_root, scratch_dir
+from missive.session import checkpoint_root, scratch_dir, stored
 
 CHECKPOINT_EVERY = 5
 SALTS = 16
@@ -112,37 +112,56 @@ def join_few(rows: DataFrame, values: DataFrame, key: str, by: str = "node") ->
             .join(copies, [key, "_salt"]).drop("_salt"))
 
 
+def numbered(nodes: DataFrame, links: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``nodes`` with a number ``id`` each, in the order of their hashes within
+    a task, and ``links`` (a, b) between these numbers, written under ``path``.
+
+    Rounds over numbers move a fraction of the bytes that names take.
+    """
+    ids = stored(nodes.select("node").repartition("node").sortWithinPartitions(F.xxhash64("node"))
+                 .select("node", F.monotonically_increasing_id().alias("id")), f"{path}/ids")
+    for end in "ab":
+        links = (links.join(ids.withColumnRenamed("node", end), end)
+                 .select(F.col("id").alias(end), *(c for c in "ab" if c != end)))
+    return ids, stored(links.select("a", "b"), f"{path}/links-0")
+
+
 def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node of its group.
 
-    Minimum-label propagation with pointer jumping: each round every node
-    takes the smallest label among itself and its neighbours, then the
-    label of that label, until nothing changes. A label is always a node of
-    the same group and never larger than the node, so the labels settle on
-    each group's smallest node; the jump lets a label travel along a chain
-    in a number of rounds that grows with the logarithm of the chain's
-    length (long reply chains) rather than with the length itself. Jumps
-    are looked up for the distinct labels in use only.
+    Groups are contracted. Each round every node with links moves to the
+    smallest number among itself and its neighbours, and links move along; those
+    that then join a node with itself, or repeat another, go. Numbers follow
+    hashes, so chains don't run along them and the links left shrink by a
+    factor each round. When none are left, the moves are followed from the last
+    round back to the first, each over the nodes that its round still had.
     """
-    rounds = _Rounds(nodes.sparkSession)
-    adj = with_self_links(both_directions(links), nodes).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("node", F.col("node").alias("component"))
-    changed = True
-    while changed:
-        step = (adj.join(labels.select(F.col("node").alias("src"), "component"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("component").alias("component"),
-                     F.max(F.when(F.col("is_self"), F.col("component"))).alias("_old"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        jump = (step.select("component").distinct()
-                .join(step.select(F.col("node").alias("component"), F.col("component").alias("_next")), "component"))
-        new = (join_few(step, jump, "component")
-               .select("node", F.least("component", "_next").alias("component"), "_old").checkpoint())
-        step.unpersist()
-        changed = not new.filter(F.col("component") < F.col("_old")).isEmpty()
-        labels = new.select("node", "component")
-    adj.unpersist()
-    return labels
+    path = scratch_dir(nodes.sparkSession, "components")
+    ids, links = numbered(nodes, links, path)
+    moves = []
+    while not links.isEmpty():
+        least = both_directions(links).groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("to"))
+        moves.append(stored(least.select("node", F.least("node", "to").alias("to")), f"{path}/moves-{len(moves)}"))
+        a, b = (moves[-1].select(F.col("node").alias(end), F.col("to").alias(f"to_{end}")) for end in "ab")
+        links = stored(links.join(a, "a").join(b, "b").filter("to_a != to_b")
+                       .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(),
+                       f"{path}/links-{len(moves)}")
+    labels = ids.select("node", F.col("id").alias("group"))
+    if moves:
+        ends = moves.pop()
+        while moves:
+            ends = follow(moves.pop(), "to", ends)
+        labels = follow(labels.withColumnRenamed("group", "to").withColumn("id", F.col("to")), "id", ends).select("node", F.col("to").alias("group"))
+    labels = stored(labels, f"{path}/groups")
+    names = labels.groupBy("group").agg(F.min("node").alias("component"))
+    return stored(join_few(labels, names, "group").select("node", "component"), f"{path}/labels")
+
+
+def follow(rows: DataFrame, key: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with ``to`` moved on where ``moves`` has a row for ``key``."""
+    on = moves.select(F.col("node").alias("_from"), F.col("to").alias("_to"))
+    return (rows.join(on, rows[key] == F.col("_from"), "left")
+            .select(*(c for c in rows.columns if c != "to"), F.coalesce("_to", "to").alias("to")))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,13 +3,37 @@
 import datetime as dt
 import os
 
+from missive.operators import graph as G
 from missive.operators import responses as R
 from missive.plans import jobs as J
+from missive.session import stored
 
 START = dt.datetime(2001, 1, 1)
 EDGES = "path string, sent_at timestamp, subject string, sender string, recipient string"
 
 
+def watch(monkeypatch, module):
+    """The tables that ``module`` writes from now on, by name."""
+    tables = {}
+
+    def write(df, path):
+        tables[os.path.basename(path)] = stored(df, path)
+        return tables[os.path.basename(path)]
+
+    monkeypatch.setattr(module, "stored", write)
+    return tables
+
+
+def test_links_shrink_while_components_are_found(spark, monkeypatch):
+    tables = watch(monkeypatch, G)
+    links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(300)] + [("hub", f"leaf{i:03}") for i in range(200)]
+    nodes = sorted({n for link in links for n in link} | {"alone"})
+    got = G.component_labels(spark.createDataFrame([(n,) for n in nodes], "node string"), spark.createDataFrame(links, "a string, b string"))
+    assert {tuple(r) for r in got.collect()} == {(n, "c000" if n < "d" and n[0] == "c" else n if n == "alone" else "hub") for n in nodes}
+    left = [tables[f"links-{i}"].count() for i in range(sum(name.startswith("links-") for name in tables))]
+    assert left[0] == 500 and left[-1] == 0 and sum(left) < 3 * left[0]
+
+
 def exchanges(df, capsys) -> list[str]:
     df.explain()
     return [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
