@@ -429,25 +429,22 @@ def response_chains(pairs: DataFrame, threads: DataFrame) -> DataFrame:
     """Longest chain of answers to answers inside each thread.
 
     Only links whose reply is strictly later than the original are used,
-    so the graph has no cycles. A round moves one link on from the messages
-    that the round before reached: those at the end of some chain of that
-    length. The last round that reaches a message gives its depth, so no round
-    touches messages whose depth no longer changes. Each round is a partition of
-    one written table, so the plan stays the same however long the chains are.
+    so the graph has no cycles. A round keeps the links that go on from a message
+    which a link of the round before led to: those that end some chain of that
+    length. Each round therefore reads only what the one before it left, and the
+    last round with a link to a message gives its depth. Each round is a partition
+    of one written table, so the plan stays the same however long the chains are.
     """
     spark = pairs.sparkSession
     path = scratch_dir(spark, "response_chains")
     links = (pairs.filter(F.col("response_sent_at") > F.col("initial_sent_at"))
-             .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    ends = links.select(F.col("dst").alias("node")).distinct()
+             .select(F.col("initial_path").alias("src"), F.col("response_path").alias("dst")).distinct())
     for depth in count(1):
-        ends.write.parquet(f"{path}/depth={depth}")
-        ends = spark.read.schema("node string").parquet(f"{path}/depth={depth}")
-        if ends.isEmpty():
+        links = stored(links, f"{path}/depth={depth}")
+        if links.isEmpty():
             break
-        ends = links.join(ends, links["src"] == ends["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
-    links.unpersist()
-    depths = spark.read.schema("node string, depth int").parquet(path).groupBy("node").agg(F.max("depth").alias("depth"))
+        links = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+    depths = (spark.read.schema("dst string, depth int").parquet(path)
+              .groupBy(F.col("dst").alias("node")).agg(F.max("depth").alias("depth")))
     return (threads.join(depths, threads["path"] == depths["node"], "left")
             .groupBy("thread_id").agg(F.coalesce(F.max("depth"), F.lit(0)).alias("max_depth")))

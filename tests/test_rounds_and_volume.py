@@ -10,6 +10,7 @@ from missive.session import stored
 
 START = dt.datetime(2001, 1, 1)
 EDGES = "path string, sent_at timestamp, subject string, sender string, recipient string"
+PAIRS = "initial_path string, response_path string, initial_sent_at timestamp, response_sent_at timestamp"
 
 
 def watch(monkeypatch, module):
@@ -34,6 +35,16 @@ def test_links_shrink_while_components_are_found(spark, monkeypatch):
     assert left[0] == 500 and left[-1] == 0 and sum(left) < 3 * left[0]
 
 
+def test_chain_rounds_read_only_links_that_go_on(spark, monkeypatch):
+    tables = watch(monkeypatch, G)
+    at = lambda i: START + dt.timedelta(hours=i)
+    rows = [(f"m{i}", f"m{i + 1}", at(i), at(i + 1)) for i in range(4)] + [(f"x{i}", f"y{i}", at(0), at(1)) for i in range(20)]
+    pairs = spark.createDataFrame(rows, PAIRS)
+    got = G.response_chains(pairs, G.reply_threads(pairs))
+    assert {r.thread_id: r.max_depth for r in got.collect()} == {"m0": 4, **{f"x{i}": 1 for i in range(20)}}
+    assert [tables[f"depth={d}"].count() for d in range(1, 6)] == [24, 3, 2, 1, 0]
+
+
 def exchanges(df, capsys) -> list[str]:
     df.explain()
     return [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
