@@ -18,6 +18,9 @@ Plan, in built-in expressions and joins except one vectorised step:
    threshold are kept and expanded back to message paths, and copies of
    the same set are reported with similarity 1.
 
+Distinct sets, their bands and the candidates are written once and carry a
+number in place of the digest, so that no join computes or moves them again.
+
 With 20 bands of 6 rows a pair at similarity 0.8 becomes a candidate with
 probability above 0.99, and one at 0.3 with probability about 0.015.
 """
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from missive.functions.headers import body_text, normalize_newlines
+from missive.session import scratch_dir, stored
 
 SHINGLE_WORDS = 5
 BANDS = 20
@@ -73,21 +77,19 @@ def shingle_sets(listing: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
 
 def near_duplicate_messages(listing: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct message paths whose bodies have Jaccard similarity >= threshold."""
-    sets = shingle_sets(listing).withColumn("digest", F.sha2(F.concat_ws(",", "shingles"), 256))
-    sets = sets.persist()
-    distinct_sets = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
-    signed = distinct_sets.select("digest", minhash_signature("shingles").alias("mh"))
-    bands = signed.select("digest", F.posexplode(F.transform(
+    path = scratch_dir(listing.sparkSession, "near_duplicate_messages")
+    sets = shingle_sets(listing).withColumn("digest", F.unhex(F.sha2(F.concat_ws(",", "shingles"), 256))).persist()
+    distinct_sets = stored(sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+                           .withColumn("id", F.monotonically_increasing_id()), f"{path}/sets")
+    bands = stored(distinct_sets.select("id", minhash_signature("shingles").alias("mh")).select("id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda b: F.xxhash64(F.slice("mh", b * ROWS + 1, ROWS)))).alias("band", "value"))
-    a = bands.select(F.col("digest").alias("da"), "band", "value")
-    b = bands.select(F.col("digest").alias("db"), "band", "value")
-    candidates = a.join(b, ["band", "value"]).filter(F.col("da") < F.col("db")).select("da", "db").distinct()
-    sa = distinct_sets.select(F.col("digest").alias("da"), F.col("shingles").alias("sa"))
-    sb = distinct_sets.select(F.col("digest").alias("db"), F.col("shingles").alias("sb"))
+        lambda b: F.xxhash64(b, F.slice("mh", b * ROWS + 1, ROWS)))).alias("band")), f"{path}/bands")
+    a, b = (bands.select(F.col("id").alias(name), "band") for name in ("ia", "ib"))
+    candidates = stored(a.join(b, "band").filter("ia < ib").select("ia", "ib").distinct(), f"{path}/candidates")
+    sa, sb = (distinct_sets.select(F.col("id").alias(f"i{x}"), F.col("digest").alias(f"d{x}"), F.col("shingles").alias(f"s{x}")) for x in "ab")
     inter = F.size(F.array_intersect("sa", "sb"))
     jaccard = inter / (F.size("sa") + F.size("sb") - inter)
-    similar = (candidates.join(sa, "da").join(sb, "db")
+    similar = (candidates.join(sa, "ia").join(sb, "ib")
                .select("da", "db", jaccard.alias("similarity"))
                .filter(F.col("similarity") >= threshold))
     pa = sets.select(F.col("digest").alias("da"), F.col("path").alias("pa"))

@@ -5,6 +5,7 @@ import os
 
 from missive.operators import graph as G
 from missive.operators import responses as R
+from missive.operators import similarity as SIM
 from missive.plans import jobs as J
 from missive.session import stored
 
@@ -45,6 +46,16 @@ def test_chain_rounds_read_only_links_that_go_on(spark, monkeypatch):
     assert [tables[f"depth={d}"].count() for d in range(1, 6)] == [24, 3, 2, 1, 0]
 
 
+def test_near_duplicates_write_each_distinct_body_once(spark, monkeypatch):
+    tables = watch(monkeypatch, SIM)
+    body = " ".join(f"w{i}" for i in range(60))
+    texts = [body, body, body + " more", "something else entirely here now"]
+    files = spark.createDataFrame([(f"{i}", f"Subject: x\n\n{text}") for i, text in enumerate(texts)], "path string, content string")
+    got = {(r.path_a, r.path_b): round(r.similarity, 6) for r in SIM.near_duplicate_messages(files).collect()}
+    assert got == {("0", "1"): 1.0, ("0", "2"): round(56 / 57, 6), ("1", "2"): round(56 / 57, 6)}
+    assert tables["sets"].count() == 3 and dict(tables["bands"].dtypes) == {"id": "bigint", "band": "bigint"}
+
+
 def exchanges(df, capsys) -> list[str]:
     df.explain()
     return [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
