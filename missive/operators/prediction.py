@@ -58,9 +58,10 @@ def response_features(messages: DataFrame, body_words: DataFrame, edges: DataFra
              .join(body_words.select("path", F.col("n_words").cast("long").alias("body_words")), "path"))
     answers = (pairs.groupBy(F.col("initial_path").alias("path"), "recipient")
                .agg(F.min("response_sent_at").alias("answered_at")))
-    return (with_prior_mail(matchable_edges(edges)).join(sizes, "path").join(answers, ["path", "recipient"], "left")
-            .withColumn("subject_length", F.length("subject")).withColumn("answered", F.col("answered_at").isNotNull())
-            .select(*FEATURE_COLUMNS, "answered_at", F.lower("subject").startswith("re:").alias("is_reply")))
+    sent = matchable_edges(edges).select("path", "sent_at", "sender", "recipient", F.length("subject").alias("subject_length"),
+                                         F.lower("subject").startswith("re:").alias("is_reply"))
+    return (with_prior_mail(sent).join(sizes, "path").join(answers, ["path", "recipient"], "left")
+            .withColumn("answered", F.col("answered_at").isNotNull()).select(*FEATURE_COLUMNS, "answered_at", "is_reply"))
 
 
 def response_classifier(features: DataFrame, model_path: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from missive.operators import graph as G
+from missive.operators import prediction as P
 from missive.operators import responses as R
 from missive.operators import similarity as SIM
 from missive.plans import jobs as J
@@ -71,3 +72,13 @@ def test_the_reply_report_is_compressed(spark, scratch):
     pairs = spark.createDataFrame([row], "initial_path string, subject string, sender string, recipient string, response_path string, response_seconds long")
     assert [tuple(r) for r in J.write_reply_report(pairs, scratch).collect()] == [row]
     assert [f for f in os.listdir(f"{scratch}/reply_report") if f.startswith("part-") and not f.endswith(".txt.gz")] == []
+
+
+def test_prior_mail_is_counted_without_subjects(spark, monkeypatch):
+    seen, count = [], P.with_prior_mail
+    monkeypatch.setattr(P, "with_prior_mail", lambda edges: seen.extend(edges.columns) or count(edges))
+    empty = lambda schema: spark.createDataFrame([], schema)
+    messages = empty("path string, to_addrs array<string>, cc_addrs array<string>, bcc_addrs array<string>")
+    pairs = empty(PAIRS + ", recipient string")
+    assert P.response_features(messages, empty("path string, n_words int"), empty(EDGES), pairs).isEmpty()
+    assert "subject_length" in seen and "subject" not in seen
