@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from missive.operators.graph import (address_nodes, both_directions, directed_links, join_few, undirected_links,
+from missive.operators.graph import (address_nodes, both_directions, directed_links, join_few, numbered, undirected_links,
                                      with_self_links)
-from missive.session import checkpoint_root
+from missive.session import checkpoint_root, scratch_dir, stored
 
 
 def spread_least(values: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,19 +87,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     the core number (Lü et al., "The H-index of a network node", 2016). A node's
     neighbours are counted by their value first, so a hub is never one group.
     """
-    nodes, links = address_nodes(edges), both_directions(undirected_links(edges))
-    checkpoint_root(edges.sparkSession)
-    steps = with_self_links(links, nodes).persist(StorageLevel.MEMORY_AND_DISK)
-    cores = (steps.groupBy(F.col("dst").alias("node")).agg(F.count_if(~F.col("is_self")).cast("int").alias("core")).checkpoint())
+    spark = edges.sparkSession
+    path = scratch_dir(spark, "cores")
+    ids, links = numbered(address_nodes(edges), undirected_links(edges), path)
+    steps = (with_self_links(both_directions(links), ids.select(F.col("id").alias("node")))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist(StorageLevel.MEMORY_AND_DISK))
+    cores = stored(steps.groupBy(F.col("src").alias("node")).agg(F.count_if(~F.col("is_self")).cast("int").alias("core")), f"{path}/cores-0")
     falling = Window.partitionBy("node").orderBy(F.desc("core"))
-    changed = True
-    while changed:
+    for round_no in count(1):
         counted = (steps.join(cores.select(F.col("node").alias("src"), "core"), "src").groupBy(F.col("dst").alias("node"), "core")
                    .agg(F.count_if(~F.col("is_self")).alias("n"), F.max("is_self").alias("is_old")))
-        new = (counted.withColumn("reach", F.least("core", F.sum("n").over(falling)))
-               .groupBy("node").agg(F.max("reach").cast("int").alias("core"), F.max(F.when(F.col("is_old"), F.col("core"))).alias("old"))
-               .checkpoint())
-        changed = not new.filter("core != old").isEmpty()
+        new = stored(counted.withColumn("reach", F.least("core", F.sum("n").over(falling)))
+                     .groupBy("node").agg(F.max("reach").cast("int").alias("core"), F.max(F.when(F.col("is_old"), F.col("core"))).alias("old")),
+                     f"{path}/cores-{round_no}")
         cores = new.select("node", "core")
+        if new.filter("core != old").isEmpty():
+            break
     steps.unpersist()
-    return cores.select(F.col("node").alias("address"), F.col("core").alias("core_number"))
+    return ids.join(cores.withColumnRenamed("node", "id"), "id").select(F.col("node").alias("address"), F.col("core").alias("core_number"))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from missive.operators import graph as G
+from missive.operators import groups as GR
 from missive.operators import prediction as P
 from missive.operators import responses as R
 from missive.operators import similarity as SIM
@@ -47,6 +48,13 @@ def test_chain_rounds_read_only_links_that_go_on(spark, monkeypatch):
     assert [tables[f"depth={d}"].count() for d in range(1, 6)] == [24, 3, 2, 1, 0]
 
 
+def test_core_rounds_move_numbers_not_addresses(spark, monkeypatch):
+    tables = watch(monkeypatch, GR)
+    edges = spark.createDataFrame([(a, b) for a in "abcd" for b in "abcd" if a < b] + [("d", "e")], "sender string, recipient string")
+    assert {tuple(r) for r in GR.core_numbers(edges).collect()} == {("a", 3), ("b", 3), ("c", 3), ("d", 3), ("e", 1)}
+    assert {dict(t.dtypes)["node"] for t in tables.values()} == {"bigint"}
+
+
 def test_near_duplicates_write_each_distinct_body_once(spark, monkeypatch):
     tables = watch(monkeypatch, SIM)
     body = " ".join(f"w{i}" for i in range(60))
