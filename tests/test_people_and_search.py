@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import pytest
 from helpers import T0, listing, message
@@ -70,6 +71,25 @@ def test_search_ranks_by_bm25(spark):
     assert sorted(map(tuple, rows)) == [(1, 1, "archive/1/1.txt", score("archive/1/1.txt")), (1, 2, "archive/1/4.txt", score("archive/1/4.txt"))]
 
 
+def test_search_passes_on_only_the_best_of_each_batch(spark):
+    rows = [(f"archive/1/{i:02}.txt", 5, ["gas"] * (1 + i % 3) + ["other"]) for i in range(40)] + [("archive/1/none.txt", 9, [])]
+    index = spark.createDataFrame(rows, "path string, length int, hits array<string>").coalesce(2)
+    queries = spark.createDataFrame([(None, "gas"), (2, "gas"), (2, "absent"), (3, "absent")], "query int, word string")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        best = SRC.best_matches(index, queries, 4)
+        found = sorted((r.query or 0, r["rank"], r.path) for r in best.collect())
+    finally:
+        spark.conf.set(batch, before)
+    often = [f"archive/1/{i:02}.txt" for i in (2, 5, 8, 11)]
+    assert found == [(q, n, path) for q in (0, 2) for n, path in enumerate(often, 1)]
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(query" in plan and not re.search(r"hashpartitioning\([^)]*path", plan)
+    assert SRC.best_matches(index, queries.filter("query = 3"), 4).collect() == []
+
+
 def correspondence(spark):
     """a asks b twice, b answers the first; a also writes to themselves."""
     return listing(spark, [
